@@ -9,3 +9,17 @@ ever brought to the Python driver.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_udfs() -> None:
+    """Pickle this package's functions by value, so Python workers need no install of it."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_udfs()

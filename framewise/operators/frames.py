@@ -72,6 +72,18 @@ def distinct_frames(frames: DataFrame) -> DataFrame:
     return frames.dropDuplicates(FRAME_KEY)
 
 
+def spread_frames(frames: DataFrame) -> DataFrame:
+    """Distinct frames hash-partitioned by key over the cluster's shuffle parallelism.
+
+    For stages that spend CPU per pixel in Python: the explicit partition count
+    keeps adaptive execution from merging a small-but-heavy table into one task,
+    and the deduplication reuses this partitioning instead of shuffling again.
+    """
+    spark = frames.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return frames.repartition(n, *FRAME_KEY).dropDuplicates(FRAME_KEY)
+
+
 def sample_frames(frames: DataFrame, videos: DataFrame, fps: float = 1.0, start: int | None = None,
                   end: int | None = None) -> DataFrame:
     """Frames thinned to ``fps``, each kept frame once, source ids kept.
