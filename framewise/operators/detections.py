@@ -189,9 +189,12 @@ def round_sql(kept: str) -> str:
         'label_id', d.label_id, 'label', d.label, 'score', bround(double(d.score), 2)))"""
 
 
-def frame_predictions(frames_kept: DataFrame, sizes: DataFrame) -> DataFrame:
-    """One row per frame of ``sizes``: ``preds`` in rank order, empty when nothing was kept."""
-    scaled = with_input_geometry(frames_kept.join(sizes, FRAME_KEY, "right"))
+def frame_predictions(frames_kept: DataFrame, sizes: DataFrame, how: str = "right") -> DataFrame:
+    """One row per frame of ``sizes``: ``preds`` in rank order, empty when nothing was kept.
+
+    With ``how="inner"`` only frames present on both sides are returned.
+    """
+    scaled = with_input_geometry(frames_kept.join(sizes, FRAME_KEY, how))
     preds = F.expr(f"CASE WHEN kept IS NULL THEN NULL ELSE {round_sql(rescale_sql('kept'))} END")
     return scaled.select(
         *FRAME_KEY,
