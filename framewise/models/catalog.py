@@ -128,7 +128,12 @@ class ModelCatalog:
         return latest_versions(self.versions())
 
     def version_row(self, name: str, version: int | None = None) -> Row:
-        rows = self.versions().where(F.col("name") == F.lit(name))
+        return self.version_row_of(self.versions(), name, version)
+
+    @staticmethod
+    def version_row_of(versions: DataFrame, name: str, version: int | None = None) -> Row:
+        """The row of ``name`` at ``version`` (the largest when none is given)."""
+        rows = versions.where(F.col("name") == F.lit(name))
         if version is not None:
             rows = rows.where(F.col("version") == F.lit(version))
         row = rows.orderBy(F.col("version").desc()).limit(1).collect()
