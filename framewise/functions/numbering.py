@@ -6,14 +6,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def number_rows(df: DataFrame, order_col: str, out: str = "id", start: int = 0, buckets: int = 16) -> DataFrame:
+# Tables up to this many rows are numbered as a single value range (one task).
+SINGLE_RANGE_ROWS = 50_000
+
+
+def number_rows(df: DataFrame, order_col: str, out: str = "id", start: int = 0, rows: int | None = None,
+                rows_per_range: int = SINGLE_RANGE_ROWS) -> DataFrame:
     """Add ``out`` = ``start`` + the row's 0-based position when ordered by ``order_col``.
 
-    Rows are cut into value ranges at approximate quantiles; each range is numbered
-    by its own task, and every range is offset by the row counts of the ranges
-    below it (a table with one row per range). ``order_col`` must be numeric and
-    unique for the numbering to be deterministic.
+    Large tables are cut into value ranges at approximate quantiles; each range is
+    numbered by its own task and offset by the row counts of the ranges below it
+    (a table with one row per range). Tables of at most ``rows_per_range`` rows
+    are one range. ``order_col`` must be numeric and unique for the numbering to
+    be deterministic. ``rows`` may pass a known row count.
     """
+    rows = df.count() if rows is None else rows
+    buckets = max(1, -(-rows // rows_per_range))
     probs = [i / buckets for i in range(1, buckets)]
     splits = sorted(set(df.approxQuantile(order_col, probs, 0.001))) if buckets > 1 else []
     bucket = F.lit(0)

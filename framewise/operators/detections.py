@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from framewise.functions.boxes import iou_sql
 from framewise.functions.shapes import model_side_sql
 from framewise.schemas import PREDS
-from framewise.session import bounded_broadcast
 
 DEFAULT_MODEL = "frame_detector"
 DEFAULT_VERSION = 3
@@ -59,10 +58,11 @@ def problem_expr() -> Column:
 def check_rows(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Attach the class name and a ``problem`` column to raw detector rows.
 
-    The dictionary (one row per class of the detector's vocabulary) is broadcast
-    after a size check; rows keep their order and no shuffle happens here.
+    The dictionary (one row per class of the detector's vocabulary) comes from
+    :func:`framewise.operators.labels.label_dictionary`, which broadcasts it after
+    a size check; rows keep their order and no shuffle happens here.
     """
-    names = bounded_broadcast(dictionary.select(F.col("id").alias("_dict_id"), "label"))
+    names = dictionary.select(F.col("id").alias("_dict_id"), "label")
     joined = rows.join(names, rows["label_id"] == names["_dict_id"], "left").drop("_dict_id")
     return joined.withColumn("problem", problem_expr())
 
