@@ -139,6 +139,22 @@ def lookup_labels(spark: SparkSession, base_dir: str, names: tuple[str, ...] = (
     return lookup_entries(label_dictionary(read_table(spark, base_dir, "categories")), list(names), list(ids))
 
 
+def coco_json_roundtrip(spark: SparkSession, base_dir: str, prefix: str = ann.DEFAULT_PREFIX,
+                        out_dir: str | None = None, shards: int = 16) -> DataFrame:
+    """Export the listing, annotations and vocabulary as sharded COCO JSON, read it back, build the dataset.
+
+    The result equals :func:`build_annotated_image_dataset` on the stored tables,
+    which checks that nothing is lost or altered through the COCO format.
+    """
+    from framewise.sources.coco import read_coco, write_coco
+
+    out_dir = out_dir or work_dir(spark, "coco_export")
+    images, annotations, categories = _inputs(spark, base_dir)
+    write_coco(images, annotations, categories, f"{out_dir}/coco", shards)
+    images2, annotations2, categories2 = read_coco(spark, f"{out_dir}/coco", multi_line=False)
+    return ann.annotated_images(images2, annotations2, categories2, prefix)
+
+
 def inference_shape(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model input size per image: long side to 640, both sides up to multiples of 32."""
     images = ann.distinct_images(read_table(spark, base_dir, "images")).where(
