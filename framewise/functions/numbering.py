@@ -45,3 +45,28 @@ def number_rows(df: DataFrame, order_col: str, out: str = "id", start: int = 0,
         .withColumn(out, (F.lit(start) + F.col("_offset") + F.col("_pos")).cast("int"))
         .drop("_range", "_pos", "_offset")
     )
+
+
+def lowest_per_group(keys: DataFrame, group: str, order: str, k: int, bucket_size: int = 4096) -> DataFrame:
+    """Rows of ``keys`` whose ``order`` value is among the ``k`` lowest of their ``group``.
+
+    Exact and skew-safe: rows are counted per ``(group, order div bucket_size)``
+    with map-side partial aggregation; running totals over those bucket counts
+    (a table ``bucket_size`` times smaller) find, per group, the bucket where
+    the ``k``-th row falls; only rows of that one bucket are ranked individually.
+    A group holding a large share of all rows is thus never sorted in one task.
+    ``order`` must be a non-negative integer, unique within its group.
+    """
+    b = (F.col(order) / F.lit(bucket_size)).cast("long")
+    tagged = keys.withColumn("_b", b)
+    counts = tagged.groupBy(group, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    running = counts.withColumn(
+        "_before", F.coalesce(F.sum("_n").over(
+            Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).where(F.col("_before") < F.lit(k))
+    joined = tagged.join(running.select(group, "_b", "_n", "_before"), [group, "_b"], "inner")
+    whole = joined.where(F.col("_before") + F.col("_n") <= F.lit(k))
+    edge = joined.where(F.col("_before") + F.col("_n") > F.lit(k))
+    ranked = edge.withColumn("_r", F.row_number().over(Window.partitionBy(group, "_b").orderBy(order)))
+    cut = ranked.where(F.col("_before") + F.col("_r") <= F.lit(k)).drop("_r")
+    return whole.unionByName(cut).drop("_b", "_n", "_before")

@@ -53,3 +53,16 @@ def test_result_does_not_depend_on_partitioning(spark, sf001):
         shuffled = raw.repartition(n)
         kept = det.explode_kept(plans.kept_per_frame(spark, sf001, raw=shuffled)).select(base.columns)
         assert kept.exceptAll(base).count() == 0 and base.exceptAll(kept).count() == 0
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.dictionaries(st.integers(0, 3), st.sets(st.integers(0, 5000), max_size=60), max_size=4),
+       st.integers(1, 40), st.sampled_from([1, 7, 64]))
+def test_lowest_per_group_matches_sorting(spark, groups, k, bucket):
+    from framewise.functions.numbering import lowest_per_group
+
+    rows = [(g, i) for g, ids in groups.items() for i in ids]
+    df = spark.createDataFrame(rows, "g int, i long")
+    got = sorted(tuple(r) for r in lowest_per_group(df, "g", "i", k, bucket_size=bucket).collect())
+    want = sorted((g, i) for g, ids in groups.items() for i in sorted(ids)[:k])
+    assert got == want
