@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from framewise.functions.boxes import box_from_array, box_to_array
 from framewise.operators import detections as det
 from framewise.operators.labels import label_dictionary
-from framewise.session import bounded_broadcast, work_dir
+from framewise.session import bounded_broadcast, checkpoint_root, work_dir
 from framewise.sources.datasets import read_dataset, write_dataset
 from framewise.sources.tables import read_table
 
@@ -102,22 +102,36 @@ def box_array_convert(spark: SparkSession, base_dir: str) -> DataFrame:
 def postprocess_raw_detections(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the per-frame predictions table and quarantine invalid raw rows.
 
-    Writes ``<out_dir>/predictions`` (one row per decoded frame) and
-    ``<out_dir>/quarantine`` (distinct invalid rows of the model with the reason),
-    both overwriting, and returns the predictions table read back.
+    One scan and one shuffle of the raw table: per frame, the distinct
+    candidates and the distinct invalid rows are gathered together, the result
+    is checkpointed (in ``spark.checkpoint.dir``; far smaller than the raw table,
+    as low scores and repeats are gone) and both outputs are written from it:
+    ``<out_dir>/predictions`` (one row per decoded frame) and
+    ``<out_dir>/quarantine`` (invalid rows with the reason), both overwriting.
+    Returns the predictions table read back.
     """
     out_dir = out_dir or work_dir(spark, "postprocess_raw_detections")
+    checkpoint_root(spark)
     checked = checked_rows(spark, base_dir)
-    quarantine = (
-        checked.where(F.col("problem").isNotNull())
-        .groupBy(*FRAME_KEY, "model_name", "model_version", "label_id", "score", "box", "problem")
-        .agg(F.min("scored_at").alias("first_scored_at"), F.count(F.lit(1)).alias("deliveries"))
-        .withColumnRenamed("problem", "reason")
+    is_cand = F.col("problem").isNull() & (F.col("score") > F.lit(det.SCORE_THRESHOLD))
+    bad = F.struct("model_name", "model_version", "label_id", "score", "box", F.col("problem").alias("reason"))
+    grouped = (
+        checked.where(is_cand | F.col("problem").isNotNull())
+        .groupBy(*FRAME_KEY)
+        .agg(
+            F.collect_set(F.when(is_cand, det.candidate_struct())).alias("_cands"),
+            F.collect_set(F.when(F.col("problem").isNotNull(), bad)).alias("_bad"),
+        )
+        .checkpoint()
+    )
+    write_dataset(grouped.select(*FRAME_KEY, F.explode("_bad").alias("b")).select(*FRAME_KEY, "b.*"),
+                  f"{out_dir}/quarantine")
+    kept = grouped.select(
+        *FRAME_KEY,
+        F.expr(det.rank_sql(det.nms_sql("sort_array(_cands)", det.IOU_THRESHOLD), det.MAX_DETECTIONS)).alias("kept"),
     )
-    write_dataset(quarantine, f"{out_dir}/quarantine")
     sizes = det.frame_sizes(read_table(spark, base_dir, "frames"))
-    preds = det.frame_predictions(det.suppress_frames(checked), sizes)
-    write_dataset(preds, f"{out_dir}/predictions")
+    write_dataset(det.frame_predictions(kept, sizes), f"{out_dir}/predictions")
     return read_dataset(spark, f"{out_dir}/predictions")
 
 

@@ -122,3 +122,15 @@ def test_funnel_adds_up(spark, sf001):
 
 def test_odd_tables_run(spark, odd):
     assert plans.postprocess_raw_detections(spark, odd).count() >= 0
+
+
+def test_postprocess_stores_predictions_and_quarantine(spark, sf001, scratch_dir):
+    stored = plans.postprocess_raw_detections(spark, sf001, out_dir=scratch_dir)
+    want = plans.predictions(spark, sf001)
+    assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0
+    quarantine = spark.read.parquet(f"{scratch_dir}/quarantine")
+    invalid = plans.checked_rows(spark, sf001).where("problem IS NOT NULL").select(
+        "video_id", "frame_id", "label_id", "score", "box").distinct()
+    assert quarantine.count() == invalid.count()
+    assert set(r.reason for r in quarantine.select("reason").distinct().collect()) <= {
+        "null_score", "null_box", "box_length", "null_corner", "empty_box", "unknown_label"}
