@@ -23,6 +23,27 @@ FRAME_KEY = fr.FRAME_KEY
 PERSON = "person"
 
 
+def video_view(spark: SparkSession, base_dir: str, fps: float = 1.0, out_dir: str | None = None,
+               view_name: str = "video_frames", chunk_frames: int = 256) -> DataFrame:
+    """Store decoded frames as raw frame files and name a sampled view of them for SQL.
+
+    Runs ``CREATE TEMP VIEW <view_name> USING framewise_video OPTIONS (path, fps)``
+    over the stored files and returns the view: frames with exact RGB bytes,
+    thinned to ``fps`` with source ids kept and media times derived from the rate.
+    """
+    from framewise.sources.video import register_video_source, write_raw_video
+
+    root = (out_dir or work_dir(spark, "raw_video")).rstrip("/")
+    write_raw_video(read_table(spark, base_dir, "frames"), read_table(spark, base_dir, "videos"), root,
+                    chunk_frames).count()
+    register_video_source(spark)
+    spark.sql(
+        f"CREATE OR REPLACE TEMP VIEW {view_name} USING framewise_video "
+        f"OPTIONS (path '{root}', fps '{fps}', chunk_frames '{chunk_frames}')"
+    )
+    return spark.table(view_name)
+
+
 def sample_frames_at_rate(spark: SparkSession, base_dir: str, fps: float = 1.0, start: int | None = None,
                           end: int | None = None, view_name: str | None = "sampled_frames") -> DataFrame:
     """Frames thinned to ``fps`` with source ids kept, registered as a temporary view."""

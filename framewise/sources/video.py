@@ -1,0 +1,163 @@
+"""Decoded video stored as raw frame files, and a Spark data source that reads them.
+
+Layout under a root folder, one chunk per ``chunk_frames`` consecutive frame ids:
+
+- ``video=<id>/chunk=<k>.rgb``: fixed-size slots, frame ``k * chunk_frames + i``
+  at byte ``i * width * height * 3`` (RGB, row-major; never-decoded frames are
+  zero-filled slots);
+- ``video=<id>/chunk=<k>.json``: ``video_id``, ``width``, ``height``,
+  ``native_fps``, ``first`` and the ``present`` frame ids.
+
+The data source ``framewise_video`` yields ``video_id, frame_id, ts, width,
+height, image_data``; options ``fps`` (sample to a rate, source ids kept),
+``start_frame``/``end_frame`` (open range) and ``pixels`` (``false`` skips the
+bytes). Each chunk is one input partition, so a long video spreads over many
+tasks, and chunks outside the frame range are never opened. Filters are not
+pushed into the source; the range options do that job explicitly.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import re
+from decimal import Decimal
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+from framewise.functions.media import rgb_bytes_ok
+from framewise.session import bounded_broadcast
+
+CHUNK_FRAMES = 256
+SCHEMA = "video_id bigint, frame_id bigint, ts timestamp_ntz, width int, height int, image_data binary"
+_CHUNK = re.compile(r"video=(-?\d+)/chunk=(\d+)\.json$")
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
+def _fs(uri: str):
+    import pyarrow.fs as pafs
+
+    return pafs.FileSystem.from_uri(uri)
+
+
+def write_raw_video(frames: DataFrame, videos: DataFrame, root: str, chunk_frames: int = CHUNK_FRAMES) -> DataFrame:
+    """Write decoded frames with exact RGB bytes as raw chunks; returns one summary row per chunk.
+
+    Groups are ``(video_id, chunk)`` and hold at most ``chunk_frames`` frames, so
+    no task ever holds a whole video. Rewriting a chunk gives the same bytes.
+    """
+    root = root.rstrip("/")
+    rates = bounded_broadcast(videos.where(F.col("native_fps").isNotNull()).select("video_id", "native_fps"))
+    good = (
+        frames.where(rgb_bytes_ok(F.col("image_data"), F.col("width"), F.col("height")))
+        .dropDuplicates(["video_id", "frame_id"])
+        .join(rates, "video_id")
+        .withColumn("chunk", (F.col("frame_id") / F.lit(chunk_frames)).cast("long"))
+        .select("video_id", "chunk", "frame_id", "width", "height", "native_fps", "image_data")
+    )
+
+    def write_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("frame_id")
+        vid, chunk = int(pdf.video_id.iloc[0]), int(pdf.chunk.iloc[0])
+        w, h = int(pdf.width.iloc[0]), int(pdf.height.iloc[0])
+        pdf = pdf[(pdf.width == w) & (pdf.height == h)]
+        size, first = w * h * 3, chunk * chunk_frames
+        buf = bytearray(size * chunk_frames)
+        for fid, data in zip(pdf.frame_id, pdf.image_data):
+            off = (int(fid) - first) * size
+            buf[off:off + size] = data
+        last = int(pdf.frame_id.max()) - first + 1
+        fs, base = _fs(f"{root}/video={vid}")
+        fs.create_dir(base, recursive=True)
+        with fs.open_output_stream(f"{base}/chunk={chunk}.rgb") as f:
+            f.write(bytes(buf[:last * size]))
+        meta = {"video_id": vid, "width": w, "height": h, "native_fps": float(pdf.native_fps.iloc[0]),
+                "first": first, "present": [int(x) for x in pdf.frame_id]}
+        with fs.open_output_stream(f"{base}/chunk={chunk}.json") as f:
+            f.write(json.dumps(meta).encode())
+        return pd.DataFrame({"video_id": [vid], "chunk": [chunk], "frames": [len(pdf)]})
+
+    return good.groupBy("video_id", "chunk").applyInPandas(write_chunk, "video_id long, chunk long, frames int")
+
+
+class _Chunk(InputPartition):
+    def __init__(self, meta_path: str):
+        super().__init__(meta_path)
+        self.meta_path = meta_path
+
+
+class VideoFrameReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.path = options["path"].rstrip("/")
+        self.fps = Decimal(options["fps"]) if options.get("fps") else None
+        self.start = int(options["start_frame"]) if options.get("start_frame") else None
+        self.end = int(options["end_frame"]) if options.get("end_frame") else None
+        self.chunk_frames = int(options.get("chunk_frames", CHUNK_FRAMES))
+        self.pixels = str(options.get("pixels", "true")).lower() != "false"
+
+    def partitions(self):
+        import pyarrow.fs as pafs
+
+        fs, base = _fs(self.path)
+        parts = []
+        for info in fs.get_file_info(pafs.FileSelector(base, recursive=True)):
+            m = _CHUNK.search(info.path)
+            if not m:
+                continue
+            lo = int(m.group(2)) * self.chunk_frames
+            if self.end is not None and lo >= self.end:
+                continue
+            if self.start is not None and lo + self.chunk_frames - 1 <= self.start:
+                continue
+            scheme = self.path.split("://", 1)[0] + "://" if "://" in self.path else ""
+            parts.append(_Chunk(scheme + info.path if scheme and not info.path.startswith(scheme) else info.path))
+        return sorted(parts, key=lambda p: p.meta_path) or [_Chunk("")]
+
+    def read(self, partition: _Chunk):
+        if not partition.meta_path:
+            return
+        fs, meta_path = _fs(partition.meta_path) if "://" in partition.meta_path else _fs("file://" + partition.meta_path)
+        with fs.open_input_stream(meta_path) as f:
+            meta = json.loads(f.read())
+        w, h, size = meta["width"], meta["height"], meta["width"] * meta["height"] * 3
+        native = Decimal(str(meta["native_fps"]))
+        keep = []
+        for fid in meta["present"]:
+            if self.start is not None and fid <= self.start or self.end is not None and fid >= self.end:
+                continue
+            if self.fps is not None and fid > 0 and (fid * self.fps // native) <= ((fid - 1) * self.fps // native):
+                continue
+            keep.append(fid)
+        if not keep:
+            return
+        data_path = meta_path[: -len(".json")] + ".rgb"
+        with fs.open_input_file(data_path) as f:
+            for fid in keep:
+                micros = int(Decimal(fid) * 1_000_000 // native)
+                image = None
+                if self.pixels:
+                    f.seek((fid - meta["first"]) * size)
+                    image = f.read(size)
+                yield (meta["video_id"], fid, _EPOCH + dt.timedelta(microseconds=micros), w, h, image)
+
+
+class VideoFrameSource(DataSource):
+    """``spark.read.format("framewise_video").option("path", root).option("fps", 1).load()``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "framewise_video"
+
+    def schema(self) -> str:
+        return SCHEMA
+
+    def reader(self, schema):
+        return VideoFrameReader(dict(self.options))
+
+
+def register_video_source(spark) -> None:
+    """Make ``framewise_video`` usable from ``spark.read.format`` and ``CREATE VIEW ... USING``."""
+    spark.dataSource.register(VideoFrameSource)

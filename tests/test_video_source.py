@@ -1,0 +1,34 @@
+from pyspark.sql import functions as F
+
+from framewise.operators.frames import good_pixels
+from framewise.plans import video
+from framewise.sources.tables import read_table
+from framewise.sources.video import register_video_source, write_raw_video
+
+
+def _sampled_good(spark, base, fps, start=None, end=None):
+    s = video.sample_frames_at_rate(spark, base, fps, start, end, view_name=None)
+    return s.where(good_pixels(s)).select("video_id", "frame_id", "width", "height", "image_data")
+
+
+def test_view_equals_rate_sampling(spark, sf001, scratch_dir):
+    got = video.video_view(spark, sf001, fps=1.0, out_dir=f"{scratch_dir}/raw", chunk_frames=32)
+    cols = ["video_id", "frame_id", "width", "height", "image_data"]
+    want = _sampled_good(spark, sf001, 1.0)
+    g = got.select(cols)
+    assert g.count() == want.count() and g.subtract(want).count() == 0 and want.subtract(g).count() == 0
+    same = spark.sql("SELECT count(*) AS n FROM video_frames").first().n
+    assert same == want.count()
+
+
+def test_options_range_rate_and_no_pixels(spark, sf001, scratch_dir):
+    root = f"{scratch_dir}/raw"
+    write_raw_video(read_table(spark, sf001, "frames"), read_table(spark, sf001, "videos"), root, 16).count()
+    register_video_source(spark)
+    got = (spark.read.format("framewise_video").option("path", root).option("fps", "5")
+           .option("start_frame", "10").option("end_frame", "90").option("chunk_frames", "16")
+           .option("pixels", "false").load())
+    want = _sampled_good(spark, sf001, 5.0, 10, 90).select("video_id", "frame_id")
+    g = got.select("video_id", "frame_id")
+    assert g.count() == want.count() and g.subtract(want).count() == 0
+    assert got.where(F.col("image_data").isNotNull()).count() == 0
