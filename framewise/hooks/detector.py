@@ -1,9 +1,9 @@
-"""Hooks and a reference model for frame detectors.
+"""Hooks and a small built-in model for frame detectors.
 
 ``pre_processing`` letterboxes a frame into the model input and makes the
 channels-first float tensor; ``post_processing`` maps the model's boxes back to
 frame pixels, applies greedy per-class suppression and packs parallel arrays.
-``region_model`` is a small reference detector that finds, per colour channel,
+``region_model`` is a small colour-region detector that finds, per colour channel,
 the box around pixels where that channel dominates; it stands in for a neural
 network so the serving path can be run end to end without weights.
 """

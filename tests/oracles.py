@@ -1,4 +1,4 @@
-"""Brute-force reference implementations, written independently of the library."""
+"""Brute-force implementations, written independently of the library."""
 
 from __future__ import annotations
 

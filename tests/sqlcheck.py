@@ -1,4 +1,4 @@
-"""Run the library's reference SQL in DuckDB and compare it with a Spark result."""
+"""Run the library's expected-result SQL in DuckDB and compare it with a Spark result."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ SQL_DIR = Path(framewise.__file__).parent / "plans" / "sql"
 TABLES = ["categories", "images", "annotations", "videos", "frames", "raw_detections", "model_versions", "feature_rows"]
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 

@@ -19,6 +19,7 @@ SCHEMA = T.StructType([
 
 def test_matrix_image_mask_and_box_survive_a_dataset(spark, scratch_dir):
     mask = np.random.default_rng(0).integers(0, 2, size=(256, 256), dtype=np.uint8)
+    # Made-up row for the test: the image location names no real file.
     row = (
         1,
         DenseMatrix(2, 2, [0.0, 1.0, 2.0, 3.0]),

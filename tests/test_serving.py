@@ -16,7 +16,7 @@ def _frames(spark):
     return df.select("frame_id", image_from_frame(F.col("image_data"), F.col("width"), F.col("height")).alias("image"))
 
 
-def test_reference_detector_finds_painted_boxes(spark):
+def test_colour_region_detector_finds_painted_boxes(spark):
     spec = sv.ModelSpec("t", f"python:{sv.DEFAULT_MODEL}", "python")
     got = {r.frame_id: r.pred for r in _frames(spark).select("frame_id", sv.predict(spec, F.col("image")).alias("pred")).collect()}
     assert got[0].boxes == [[30, 10, 50, 20]] and got[0].label_ids == [0] and got[0].scores == [1.0]
