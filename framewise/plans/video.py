@@ -7,6 +7,8 @@ analysis of 25 fps video groups only a twenty-fifth of the candidates.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from framewise.sources.tables import read_table
 
 FRAME_KEY = fr.FRAME_KEY
 PERSON = "person"
+log = logging.getLogger("framewise")
 
 
 def video_view(spark: SparkSession, base_dir: str, fps: float = 1.0, out_dir: str | None = None,
@@ -226,7 +229,12 @@ def export_sampled_video_frames(spark: SparkSession, base_dir: str, out_dir: str
     good = fr.good_pixels(sampled)
     write_dataset(sampled.where(~good | good.isNull()), f"{out_dir}/quarantine")
     write_dataset(sampled.where(good), f"{out_dir}/frames", files=files)
-    return read_dataset(spark, f"{out_dir}/frames")
+    exported = read_dataset(spark, f"{out_dir}/frames")
+    log.info("exported %d frames at %s fps to %s", exported.count(), fps, out_dir)
+    first = exported.select("video_id", "frame_id", format_media_time(F.col("ts"), millis=True).alias("t"))
+    for row in first.orderBy("video_id", "frame_id").limit(5).collect():
+        log.info("  video %d frame %d at %s", row.video_id, row.frame_id, row.t)
+    return exported
 
 
 def preview_first_frames(spark: SparkSession, base_dir: str, v: int = 77, n: int = 15, bound: int = 100,
