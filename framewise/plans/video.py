@@ -94,6 +94,30 @@ def count_person_frames(spark: SparkSession, base_dir: str, fps: float = 1.0) ->
     return flags.groupBy("is_person").agg(F.count(F.lit(1)).alias("count"))
 
 
+def count_person_frames_sql(spark: SparkSession, base_dir: str, fps: float = 1.0) -> DataFrame:
+    """The flagship count written as SQL over named views, in FROM-first form.
+
+    Registers ``sampled_frames`` (frames at ``fps``) and ``frame_kept`` (kept
+    detections per sampled frame) and runs a query whose derived table comes
+    first; the label test is ``exists`` over the transformed class names.
+    """
+    sample_frames_at_rate(spark, base_dir, fps, view_name="sampled_frames")
+    kept = sampled_with_kept(spark, base_dir, fps, frame_cols=())
+    kept.where(F.col("kept").isNotNull()).select(*FRAME_KEY, "kept").createOrReplaceTempView("frame_kept")
+    return spark.sql(
+        f"""
+        FROM (
+            SELECT f.video_id, f.frame_id,
+                   coalesce(exists(transform(k.kept, d -> d.label), l -> l = '{PERSON}'), false) AS is_person
+            FROM (SELECT DISTINCT video_id, frame_id FROM sampled_frames) f
+            LEFT JOIN frame_kept k ON k.video_id = f.video_id AND k.frame_id = f.frame_id
+        )
+        SELECT is_person, count(*) AS count
+        GROUP BY is_person
+        """
+    )
+
+
 def find_frames_without_person(spark: SparkSession, base_dir: str, v: int = 77, a: int = 2000, b: int = 3000,
                                n: int = 3, fps: float = 1.0) -> DataFrame:
     """The first ``n`` sampled frames of video ``v`` in ``(a, b)`` with no person."""

@@ -84,3 +84,9 @@ def test_softmax_probabilities_reach_the_optimum(spark, sf0001):
     p /= p.sum(axis=1, keepdims=True)
     mine = np.vstack(got.loc[ev.index, "probabilities"].map(np.asarray))
     assert np.abs(mine - p).max() < 1e-4
+
+
+def test_sql_route_of_the_flagship_matches(spark, sf001):
+    a = video.count_person_frames(spark, sf001)
+    b = video.count_person_frames_sql(spark, sf001)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
