@@ -27,6 +27,10 @@ def run_duckdb(base_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    from pyspark.sql import Row
+
+    if isinstance(v, Row):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, (bytes, bytearray, memoryview)):
