@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from framewise.functions.media import rgb_bytes_ok
+from framewise.sources.fs import arrow_fs
 from framewise.session import bounded_broadcast
 
 CHUNK_FRAMES = 256
@@ -37,12 +38,6 @@ _CHUNK = re.compile(r"video=(-?\d+)/chunk=(\d+)\.json$")
 _EPOCH = dt.datetime(1970, 1, 1)
 
 
-def _fs(uri: str):
-    import pyarrow.fs as pafs
-
-    return pafs.FileSystem.from_uri(uri)
-
-
 def write_raw_video(frames: DataFrame, videos: DataFrame, root: str, chunk_frames: int = CHUNK_FRAMES) -> DataFrame:
     """Write decoded frames with exact RGB bytes as raw chunks; returns one summary row per chunk.
 
@@ -70,7 +65,7 @@ def write_raw_video(frames: DataFrame, videos: DataFrame, root: str, chunk_frame
             off = (int(fid) - first) * size
             buf[off:off + size] = data
         last = int(pdf.frame_id.max()) - first + 1
-        fs, base = _fs(f"{root}/video={vid}")
+        fs, base = arrow_fs(f"{root}/video={vid}")
         fs.create_dir(base, recursive=True)
         with fs.open_output_stream(f"{base}/chunk={chunk}.rgb") as f:
             f.write(bytes(buf[:last * size]))
@@ -101,7 +96,7 @@ class VideoFrameReader(DataSourceReader):
     def partitions(self):
         import pyarrow.fs as pafs
 
-        fs, base = _fs(self.path)
+        fs, base = arrow_fs(self.path)
         parts = []
         for info in fs.get_file_info(pafs.FileSelector(base, recursive=True)):
             m = _CHUNK.search(info.path)
@@ -112,14 +107,13 @@ class VideoFrameReader(DataSourceReader):
                 continue
             if self.start is not None and lo + self.chunk_frames - 1 <= self.start:
                 continue
-            scheme = self.path.split("://", 1)[0] + "://" if "://" in self.path else ""
-            parts.append(_Chunk(scheme + info.path if scheme and not info.path.startswith(scheme) else info.path))
+            parts.append(_Chunk(self.path + info.path[len(base.rstrip("/")):]))
         return sorted(parts, key=lambda p: p.meta_path) or [_Chunk("")]
 
     def read(self, partition: _Chunk):
         if not partition.meta_path:
             return
-        fs, meta_path = _fs(partition.meta_path) if "://" in partition.meta_path else _fs("file://" + partition.meta_path)
+        fs, meta_path = arrow_fs(partition.meta_path)
         with fs.open_input_stream(meta_path) as f:
             meta = json.loads(f.read())
         w, h, size = meta["width"], meta["height"], meta["width"] * meta["height"] * 3

@@ -46,7 +46,19 @@ def test_ingest_survives_restart_and_late_rows(spark, sf001, scratch_dir):
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
-    counts = streams.stream_person_frame_counts(spark, sf001, out_dir=out, checkpoint=ckpt, source=source)
+
+
+def test_person_counts_survive_restart_and_late_rows(spark, sf001, scratch_dir):
+    staged = _split_into_files(f"{sf001}/raw_detections.parquet", f"{scratch_dir}/staged", 4, seed=11)
+    source, out, ckpt = f"{scratch_dir}/source", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    _move_in(staged[:2], source)
+    streams.stream_person_frame_counts(spark, sf001, out_dir=out, checkpoint=ckpt, source=source, max_files=1)
+    _move_in(staged[2:], source)
+    counts = streams.stream_person_frame_counts(spark, sf001, out_dir=out, checkpoint=ckpt, source=source,
+                                                max_files=1)
+    touched = spark.read.parquet(f"{sf001}/raw_detections.parquet").where(
+        "model_name = 'frame_detector' AND model_version = 3").select("video_id", "frame_id").distinct()
+    want = dplans.predictions(spark, sf001).join(touched, ["video_id", "frame_id"], "left_semi")
     expect = want.groupBy("video_id").agg(
         F.count(F.lit(1)).alias("scored_frames"),
         F.sum(F.exists("preds", lambda p: p["label"] == "person").cast("long")).alias("person_frames"),
