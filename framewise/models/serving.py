@@ -113,9 +113,12 @@ _LOADED: dict = {}
 def predict(spec: ModelSpec, image: Column) -> Column:
     """Score an image column (``struct<width, height, data, ...>``) with ``spec``.
 
-    Images without pixels give a result whose fields are null; results do not
-    depend on ``batch_size`` or on partitioning, as each image is scored on its
-    own inputs.
+    Use the result as a top-level ``select`` item. It is wrapped as
+    ``explode(array(model(image)))``: a generator the optimizer will not copy
+    into a filter above it, so filtering on the prediction still runs the model
+    once, while filters on other columns still move below it. Images without
+    pixels give a result whose fields are null; results do not depend on
+    ``batch_size`` or on partitioning, as each image is scored on its own inputs.
     """
     from pyspark.sql.types import _parse_datatype_string
 
@@ -147,7 +150,7 @@ def predict(spec: ModelSpec, image: Column) -> Column:
                     out[i] = r
             yield pd.DataFrame({k: [None if v is None else v[k] for v in out] for k in fields})
 
-    return score(image)
+    return F.explode(F.array(score(image)))
 
 
 def classify(options: dict | None = None):
