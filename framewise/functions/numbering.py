@@ -5,23 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from framewise.session import bounded_broadcast
 
 # Tables up to this many rows are numbered as a single value range (one task).
 SINGLE_RANGE_ROWS = 50_000
+# Upper bound on value ranges: bounds the quantile request and the broadcast offsets table.
+MAX_RANGES = 4096
 
 
 def number_rows(df: DataFrame, order_col: str, out: str = "id", start: int = 0, rows: int | None = None,
                 rows_per_range: int = SINGLE_RANGE_ROWS) -> DataFrame:
     """Add ``out`` = ``start`` + the row's 0-based position when ordered by ``order_col``.
 
-    Large tables are cut into value ranges at approximate quantiles; each range is
-    numbered by its own task and offset by the row counts of the ranges below it
-    (a table with one row per range). Tables of at most ``rows_per_range`` rows
-    are one range. ``order_col`` must be numeric and unique for the numbering to
+    Large tables are cut into value ranges at approximate quantiles (at most
+    ``MAX_RANGES``); each range is numbered by its own task and offset by the row
+    counts of the ranges below it (a table with one row per range, broadcast with
+    that proven bound). Tables of at most ``rows_per_range`` rows are one range. ``order_col`` must be numeric and unique for the numbering to
     be deterministic. ``rows`` may pass a known row count.
     """
     rows = df.count() if rows is None else rows
-    buckets = max(1, -(-rows // rows_per_range))
+    buckets = min(MAX_RANGES, max(1, -(-rows // rows_per_range)))
     probs = [i / buckets for i in range(1, buckets)]
     splits = sorted(set(df.approxQuantile(order_col, probs, 0.001))) if buckets > 1 else []
     bucket = F.lit(0)
@@ -41,7 +44,7 @@ def number_rows(df: DataFrame, order_col: str, out: str = "id", start: int = 0,
         ).alias("_offset"),
     )
     return (
-        local.join(F.broadcast(offsets), "_range")
+        local.join(bounded_broadcast(offsets, max_rows=MAX_RANGES, known_rows=len(splits) + 1), "_range")
         .withColumn(out, (F.lit(start) + F.col("_offset") + F.col("_pos")).cast("int"))
         .drop("_range", "_pos", "_offset")
     )

@@ -66,3 +66,12 @@ def test_lowest_per_group_matches_sorting(spark, groups, k, bucket):
     got = sorted(tuple(r) for r in lowest_per_group(df, "g", "i", k, bucket_size=bucket).collect())
     want = sorted((g, i) for g, ids in groups.items() for i in sorted(ids)[:k])
     assert got == want
+
+
+def test_numbering_over_several_ranges(spark):
+    from framewise.functions.numbering import number_rows
+
+    ids = list(range(0, 3000, 3))
+    df = spark.createDataFrame([(i,) for i in reversed(ids)], "id long")
+    got = number_rows(df, "id", out="n", start=5, rows_per_range=97).orderBy("id").collect()
+    assert [r.n for r in got] == list(range(5, 5 + len(ids)))
