@@ -140,7 +140,7 @@ def lookup_labels(spark: SparkSession, base_dir: str, names: tuple[str, ...] = (
 
 
 def coco_json_roundtrip(spark: SparkSession, base_dir: str, prefix: str = ann.DEFAULT_PREFIX,
-                        out_dir: str | None = None, shards: int = 16) -> DataFrame:
+                        out_dir: str | None = None, per_doc: int = 100_000) -> DataFrame:
     """Export the listing, annotations and vocabulary as sharded COCO JSON, read it back, build the dataset.
 
     The result equals :func:`build_annotated_image_dataset` on the stored tables,
@@ -150,7 +150,7 @@ def coco_json_roundtrip(spark: SparkSession, base_dir: str, prefix: str = ann.DE
 
     out_dir = out_dir or work_dir(spark, "coco_export")
     images, annotations, categories = _inputs(spark, base_dir)
-    write_coco(images, annotations, categories, f"{out_dir}/coco", shards)
+    write_coco(images, annotations, categories, f"{out_dir}/coco", per_doc)
     images2, annotations2, categories2 = read_coco(spark, f"{out_dir}/coco", multi_line=False)
     return ann.annotated_images(images2, annotations2, categories2, prefix)
 

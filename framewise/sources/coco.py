@@ -2,10 +2,10 @@
 
 A COCO export is one JSON document holding ``images``, ``annotations`` and
 ``categories`` arrays. Spark reads each document whole, so a single huge export
-is read by one task; exports written here are therefore sharded: images and
-their annotations are split by a hash of the image id into one document per
-shard, and the category vocabulary goes into its own document. Reading unions
-the arrays of every document under a folder.
+is read by one task; exports written here are therefore sharded into documents
+of bounded size (images by image id, annotations by annotation id, the
+vocabulary on its own). Reading unions the arrays of every document under a
+folder, so the pieces need not sit together.
 """
 
 from __future__ import annotations
@@ -50,25 +50,32 @@ def read_coco(spark: SparkSession, path: str, multi_line: bool = True) -> tuple[
     return images, annotations, categories
 
 
+ROWS_PER_DOCUMENT = 100_000
+
+
+def _write_docs(rows: DataFrame, key: str, field: str, element, path: str, per_doc: int) -> None:
+    shards = max(1, -(-rows.count() // per_doc))
+    shard = F.pmod(F.xxhash64(key), F.lit(shards))
+    docs = rows.withColumn("shard", shard).groupBy("shard").agg(F.collect_list(element).alias(field))
+    docs.select("shard", F.to_json(F.struct(field)).alias("value")).write.mode("overwrite").partitionBy(
+        "shard").text(path)
+
+
 def write_coco(images: DataFrame, annotations: DataFrame, categories: DataFrame, path: str,
-               shards: int = 16) -> None:
-    """Write COCO documents: ``<path>/shard=<k>/`` per image shard and ``<path>/vocabulary/``."""
-    shard = F.pmod(F.xxhash64("image_id"), F.lit(shards))
-    imgs = images.withColumn("shard", shard).groupBy("shard").agg(
-        F.collect_list(F.struct(F.col("image_id").alias("id"), "file_name", "width", "height")).alias("images")
-    )
-    anns = annotations.withColumn("shard", shard).groupBy("shard").agg(
-        F.collect_list(F.struct(F.col("ann_id").alias("id"), "image_id", "category_id", "bbox", "iscrowd",
-                                "area")).alias("annotations")
-    )
-    docs = imgs.join(anns, "shard", "full_outer").select(
-        "shard",
-        F.to_json(F.struct(
-            F.coalesce("images", F.array().cast(COCO["images"].dataType)).alias("images"),
-            F.coalesce("annotations", F.array().cast(COCO["annotations"].dataType)).alias("annotations"),
-        )).alias("value"),
-    )
-    docs.write.mode("overwrite").partitionBy("shard").text(f"{path}/shards")
+               per_doc: int = ROWS_PER_DOCUMENT) -> None:
+    """Write COCO documents of at most about ``per_doc`` entries each.
+
+    Images are sharded by ``image_id`` into ``<path>/images/shard=<k>/``,
+    annotations by ``ann_id`` into ``<path>/annotations/shard=<k>/`` and the
+    vocabulary into ``<path>/vocabulary/``. The reader unions all documents, so
+    an image with very many annotations is spread over several documents
+    instead of making one of them huge.
+    """
+    _write_docs(images, "image_id", "images",
+                F.struct(F.col("image_id").alias("id"), "file_name", "width", "height"), f"{path}/images", per_doc)
+    _write_docs(annotations, "ann_id", "annotations",
+                F.struct(F.col("ann_id").alias("id"), "image_id", "category_id", "bbox", "iscrowd", "area"),
+                f"{path}/annotations", per_doc)
     vocab = categories.agg(F.collect_list(F.struct("id", "name", "supercategory")).alias("categories"))
     vocab.select(F.to_json(F.struct("categories")).alias("value")).coalesce(1).write.mode("overwrite").text(
         f"{path}/vocabulary"

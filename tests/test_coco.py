@@ -5,7 +5,7 @@ from framewise.sources.coco import read_coco
 
 
 def test_roundtrip_equals_direct_build(spark, sf001, scratch_dir):
-    got = annotations.coco_json_roundtrip(spark, sf001, out_dir=scratch_dir, shards=5)
+    got = annotations.coco_json_roundtrip(spark, sf001, out_dir=scratch_dir, per_doc=700)
     want = annotations.build_annotated_image_dataset(spark, sf001, out_dir=f"{scratch_dir}/direct")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
