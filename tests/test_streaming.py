@@ -37,9 +37,12 @@ def test_ingest_survives_restart_and_late_rows(spark, sf001, scratch_dir):
     staged = _split_into_files(f"{sf001}/raw_detections.parquet", f"{scratch_dir}/staged", 4)
     source, out, ckpt = f"{scratch_dir}/source", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
     _move_in(staged[:2], source)
-    streams.ingest_detection_stream(spark, sf001, out_dir=out, checkpoint=ckpt, source=source, max_files=1)
+    streams.ingest_detection_stream(spark, sf001, out_dir=out, checkpoint=ckpt, source=source, max_files=1,
+                                    snapshot_every=3)
     _move_in(staged[2:], source)  # the rest arrives after a stop
-    got = streams.ingest_detection_stream(spark, sf001, out_dir=out, checkpoint=ckpt, source=source, max_files=1)
+    got = streams.ingest_detection_stream(spark, sf001, out_dir=out, checkpoint=ckpt, source=source, max_files=1,
+                                          snapshot_every=3)
+    assert any(p.startswith("snapshot=") for p in os.listdir(f"{out}/predictions_log"))
     touched = spark.read.parquet(f"{sf001}/raw_detections.parquet").where(
         "model_name = 'frame_detector' AND model_version = 3").select("video_id", "frame_id").distinct()
     want = dplans.predictions(spark, sf001).join(touched, ["video_id", "frame_id"], "left_semi")
