@@ -75,3 +75,19 @@ def test_numbering_over_several_ranges(spark):
     df = spark.createDataFrame([(i,) for i in reversed(ids)], "id long")
     got = number_rows(df, "id", out="n", start=5, rows_per_range=97).orderBy("id").collect()
     assert [r.n for r in got] == list(range(5, 5 + len(ids)))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.sampled_from([24.0, 25.0, 30.0, 29.97, 23.976, 50.0, 59.94]),
+       st.sampled_from([0.5, 1.0, 2.0, 5.0, 12.5, 30.0, 60.0]))
+def test_rate_rule_is_exact(spark, native, fps):
+    from fractions import Fraction
+
+    from framewise.operators.frames import at_rate
+
+    frames = spark.range(0, 400).select(F.lit(1).cast("long").alias("video_id"), F.col("id").alias("frame_id"))
+    videos = spark.createDataFrame([(1, native)], "video_id long, native_fps double")
+    got = sorted(r.frame_id for r in at_rate(frames, videos, fps).collect())
+    ratio = Fraction(str(fps)) / Fraction(str(native))
+    want = [i for i in range(400) if i == 0 or (i * ratio).__floor__() > ((i - 1) * ratio).__floor__()]
+    assert got == want
