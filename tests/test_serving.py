@@ -39,3 +39,30 @@ def test_spec_roundtrip_and_hooks():
     back = sv.load_spec(sv.dump_spec(spec))
     assert back == spec
     assert callable(sv.resolve("hooks.detector.pre_processing"))
+
+
+def _size_vector(options):
+    return lambda image: (np.array([image["width"], image["height"]], dtype=np.float32), None)
+
+
+def _scaled(options):
+    return lambda outputs, metas: [{"w2": float(o[0]), "h2": float(o[1])} for o in outputs]
+
+
+def test_onnx_flavor_scores_in_batches(spark):
+    import os
+    import sys
+
+    import onnxruntime
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    # The sample model bundled with onnxruntime multiplies a fixed [3, 2] input by [[1, 2], [3, 4], [5, 6]].
+    path = os.path.join(os.path.dirname(onnxruntime.__file__), "datasets", "mul_1.onnx")
+    spec = sv.ModelSpec("scale", path, "onnx", output_schema="struct<w2:double,h2:double>",
+                        pre_processing=f"{__name__}._size_vector", post_processing=f"{__name__}._scaled",
+                        options={"batch_size": "3"})
+    rows = [(w, h, bytes(w * h * 3)) for w, h in ((2, 3), (4, 5), (6, 7))]
+    df = spark.createDataFrame(rows, "width int, height int, data binary").coalesce(1)
+    got = df.select("width", sv.predict(spec, F.struct("width", "height", "data")).alias("p")).orderBy("width").collect()
+    assert [(r.p.w2, r.p.h2) for r in got] == [(2.0, 6.0), (12.0, 20.0), (30.0, 42.0)]
