@@ -58,12 +58,15 @@ def at_rate(df: DataFrame, videos: DataFrame, fps: float, start: int | None = No
 
     Rows of videos with no known native rate, or not in ``videos``, drop out.
     With ``start`` and ``end`` only ``start < frame_id < end`` is kept.
+    ``videos`` may also be the output of :func:`native_rates`, to share one
+    size-checked broadcast between several tables.
     """
     if start is not None:
         df = df.where(F.col("frame_id") > F.lit(start))
     if end is not None:
         df = df.where(F.col("frame_id") < F.lit(end))
-    joined = df.join(native_rates(videos), "video_id", "inner")
+    rates = videos if "_native_units" in videos.columns else native_rates(videos)
+    joined = df.join(rates, "video_id", "inner")
     return joined.where(F.expr(keep_at_rate_sql(fps))).drop("_native_units")
 
 

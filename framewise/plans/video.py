@@ -65,7 +65,7 @@ def sampled_with_kept(spark: SparkSession, base_dir: str, fps: float = 1.0, vide
 
     The same rate predicate thins the raw detector rows before they are grouped.
     """
-    videos = read_table(spark, base_dir, "videos")
+    videos = fr.native_rates(read_table(spark, base_dir, "videos"))
     frames = read_table(spark, base_dir, "frames").select(*FRAME_KEY, *frame_cols)
     raw = read_table(spark, base_dir, "raw_detections")
     if video is not None:
