@@ -192,11 +192,10 @@ def label_frame_counts(spark: SparkSession, base_dir: str, fps: float = 1.0) ->
             )
         ).alias("c"),
     )
-    return per_frame_class.groupBy("video_id", F.col("c.label_id").alias("label_id")).agg(
-        F.first("c.label").alias("label"),
-        F.count(F.lit(1)).alias("frames"),
-        F.sum("c.n").cast("long").alias("detections"),
-    )
+    # The label is a function of label_id; grouping by both keeps a hash aggregate.
+    return per_frame_class.groupBy(
+        "video_id", F.col("c.label_id").alias("label_id"), F.col("c.label").alias("label")
+    ).agg(F.count(F.lit(1)).alias("frames"), F.sum("c.n").cast("long").alias("detections"))
 
 
 def fit_popularity_on_person_share(spark: SparkSession, base_dir: str, fps: float = 1.0) -> DataFrame:
