@@ -158,6 +158,20 @@ def preview_scored_frames(spark: SparkSession, base_dir: str, n: int = 10) -> Da
     return det.frame_predictions(kept, first).orderBy(*FRAME_KEY)
 
 
+def kept_score_histogram(spark: SparkSession, base_dir: str, bins: int = 20) -> DataFrame:
+    """Per class: how many kept detections fall in each score band of width ``1 / bins``.
+
+    A monitoring view of the detector: a shift of mass between bands flags a
+    drifting model or a changed threshold.
+    """
+    kept = det.explode_kept(kept_per_frame(spark, base_dir))
+    band = F.least(F.floor(F.col("score").cast("double") * bins), F.lit(bins - 1)).cast("int")
+    return kept.groupBy("label_id", "label", band.alias("band")).agg(F.count(F.lit(1)).alias("detections")).select(
+        "label_id", "label", (F.col("band") / F.lit(float(bins))).alias("score_from"),
+        ((F.col("band") + 1) / F.lit(float(bins))).alias("score_to"), "detections",
+    )
+
+
 def detection_funnel_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per video: how raw rows reduce to kept detections, stage by stage."""
     per_frame = det.funnel_per_frame(checked_rows(spark, base_dir))

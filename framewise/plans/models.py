@@ -207,6 +207,25 @@ def evaluate_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     return tr.classification_metrics(scored.join(truth, "row_id"))
 
 
+def compare_model_versions(spark: SparkSession, base_dir: str, name: str = DEFAULT_MODEL, a: int = 4,
+                           b: int | None = None, catalog_dir: str | None = None) -> DataFrame:
+    """``val_`` metrics of two versions of ``name`` on the same eval rows, side by side.
+
+    ``b`` defaults to the latest version. Rows without usable features or label
+    are left out for both, so the two columns are comparable.
+    """
+    catalog = open_catalog(spark, base_dir, catalog_dir)
+    first = catalog.bind(f"{name}_compare_a", name, a, replace=True)
+    second = catalog.bind(f"{name}_compare_b", name, b, replace=True)
+    rows = _eval_rows(spark, base_dir)
+    ma = tr.regression_metrics(rows.withColumn("prediction", F.expr(first.score_sql())))
+    mb = tr.regression_metrics(rows.withColumn("prediction", F.expr(second.score_sql())))
+    return ma.withColumnRenamed("value", "value_a").join(mb.withColumnRenamed("value", "value_b"), "metric").select(
+        "metric", F.lit(first.model_version).alias("version_a"), "value_a",
+        F.lit(second.model_version).alias("version_b"), "value_b",
+    )
+
+
 def select_features(spark: SparkSession, base_dir: str, positions: tuple[int, ...] = (2,)) -> DataFrame:
     """Chosen 0-based positions of each feature vector (null past the end)."""
     picked = F.transform(F.array(*[F.lit(int(p)) for p in positions]), lambda p: F.get(F.col("features"), p))
