@@ -89,7 +89,7 @@ class ModelCatalog:
         cat = cls(spark, root)
         rows = seed if seed is not None else spark.createDataFrame([], MODEL_VERSIONS)
         rows.select(*MODEL_VERSIONS.fieldNames()).write.mode("overwrite").parquet(cat.versions_path)
-        spark.createDataFrame([], BINDINGS).write.mode("overwrite").parquet(cat.bindings_path)
+        spark.createDataFrame([], BINDINGS).coalesce(1).write.mode("overwrite").parquet(cat.bindings_path)
         return cat
 
     def versions(self) -> DataFrame:
@@ -117,7 +117,8 @@ class ModelCatalog:
             intercept=None if intercept is None else float(intercept),
             registered_at=dt.datetime.now(dt.timezone.utc), run_id=run_id or uuid.uuid4().hex,
         )
-        df = self.spark.createDataFrame([row], MODEL_VERSIONS)
+        # One row: a single file, not one file per default partition.
+        df = self.spark.createDataFrame([row], MODEL_VERSIONS).coalesce(1)
         df.write.mode("overwrite").parquet(self.artifact_path(name, version))
         df.write.mode("append").parquet(self.versions_path)
         return version
@@ -167,7 +168,7 @@ class ModelCatalog:
             [Row(binding=binding, model_name=b.model_name, model_version=b.model_version, options=options,
                  bound_at=dt.datetime.now(dt.timezone.utc), seq=seq)],
             BINDINGS,
-        ).write.mode("append").parquet(self.bindings_path)
+        ).coalesce(1).write.mode("append").parquet(self.bindings_path)
         self.spark.sql(
             f"CREATE OR REPLACE TEMPORARY FUNCTION {b.function}(features ARRAY<DOUBLE>) "
             f"RETURNS DOUBLE RETURN {sql}"
