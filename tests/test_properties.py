@@ -91,3 +91,16 @@ def test_rate_rule_is_exact(spark, native, fps):
     ratio = Fraction(str(fps)) / Fraction(str(native))
     want = [i for i in range(400) if i == 0 or (i * ratio).__floor__() > ((i - 1) * ratio).__floor__()]
     assert got == want
+
+
+def test_rate_and_shape_examples(spark):
+    from framewise.functions.shapes import model_shape
+    from framewise.operators.frames import at_rate
+
+    frames = spark.range(0, 30).select(F.lit(1).cast("long").alias("video_id"), F.col("id").alias("frame_id"))
+    videos = spark.createDataFrame([(1, 24.0)], "video_id long, native_fps double")
+    kept = sorted(r.frame_id for r in at_rate(frames, videos, 5.0).collect())
+    assert kept == [0, 5, 10, 15, 20, 24, 29]
+    sizes = spark.createDataFrame([(1280, 720), (640, 480), (427, 640)], "width int, height int")
+    shapes = [tuple(r.s) for r in sizes.select(model_shape().alias("s")).collect()]
+    assert shapes == [(384, 640, 0.5), (480, 640, 1.0), (640, 448, 1.0)]
