@@ -35,3 +35,23 @@ def test_matrix_image_mask_and_box_survive_a_dataset(spark, scratch_dir):
     assert (a.bbox.xmin, a.bbox.ymin, a.bbox.xmax, a.bbox.ymax) == (1.0, 2.0, 3.0, 4.0)
     shape = spark.read.parquet(f"{scratch_dir}/rich").selectExpr("annotations[0].mask.shape AS s").first().s
     assert shape == [256, 256]
+
+
+def test_rich_rows_from_the_tables(spark, sf001, scratch_dir):
+    from framewise.plans import detections as dplans
+    from framewise.plans.rich_types import rich_type_roundtrip
+
+    back = rich_type_roundtrip(spark, sf001, out_dir=scratch_dir)
+    rows = back.collect()
+    kept_frames = dplans.rescaled_per_frame(spark, sf001).count()
+    assert len(rows) == kept_frames
+    for r in rows[:50]:
+        m = r.transform.toArray()
+        assert m.shape == (2, 3) and m[0, 0] == m[1, 1] > 0 and m[0, 1] == m[1, 0] == 0
+        for a in r.annotations:
+            mask = nd.to_numpy(a.mask)
+            assert mask.shape == (int(np.ceil(a.bbox.ymax) - np.floor(a.bbox.ymin)),
+                                  int(np.ceil(a.bbox.xmax) - np.floor(a.bbox.xmin)))
+            assert (mask == 1).all()
+        if r.image is not None:
+            assert len(r.image.data) == r.image.width * r.image.height * 3
