@@ -14,6 +14,7 @@ from framewise.functions.boxes import box2d_from_top_left
 from framewise.functions.media import image_from_uri
 from framewise.session import bounded_broadcast
 
+# Folder prefix that image paths are built with when the caller gives none.
 DEFAULT_PREFIX = "data/coco_sample/train_sample/"
 
 
