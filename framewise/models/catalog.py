@@ -176,6 +176,11 @@ class ModelCatalog:
         return b
 
 
+def predict(df: DataFrame, binding: Binding, features: str = "features", out: str = "prediction") -> DataFrame:
+    """Add ``out``: the bound model's score of ``features`` (same expression as its SQL function)."""
+    return df.withColumn(out, F.expr(binding.score_sql(features)))
+
+
 def latest_versions(versions: DataFrame) -> DataFrame:
     """One row per exact name with the flavor, uri, schema and options of its largest version."""
     latest = versions.groupBy("name").agg(

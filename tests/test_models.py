@@ -128,3 +128,16 @@ def test_record_run_appends(spark, sf001, scratch_dir):
     assert plans.runs_table(spark, scratch_dir).count() == 2
     assert a.params == {"alpha": "0.5"} and set(a.metrics) == {
         "val_mean_absolute_error", "val_mean_squared_error", "val_root_mean_squared_error", "val_r2_score", "val_score"}
+
+
+def test_predict_helper_matches_sql(spark, sf001, scratch_dir):
+    from framewise.models.catalog import predict
+
+    cat = ModelCatalog.create(spark, scratch_dir)
+    version = cat.log_model("toy", "tabular", "double", coefficients=[1.0, 2.0, 0.0, 0.0], intercept=3.0)
+    b = cat.bind("toy", "toy")
+    rows = spark.createDataFrame([(1, [1.0, 1.0, 0.0, 0.0]), (2, None)], "row_id long, features array<double>")
+    got = {r.row_id: r.prediction for r in predict(rows, b).collect()}
+    rows.createOrReplaceTempView("toy_rows")
+    sql = {r.row_id: r.p for r in spark.sql("SELECT row_id, toy(features) AS p FROM toy_rows").collect()}
+    assert version == 1 and got == sql == {1: 6.0, 2: None}
