@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from framewise.models.expressions import features_ok_sql, linear_sql, nearest_centroid_sql
 
+# Length of a usable feature vector.
 N_FEATURES = 4
 
 

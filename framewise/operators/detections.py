@@ -24,6 +24,8 @@ from framewise.functions.boxes import iou_sql
 from framewise.functions.shapes import model_side_sql
 from framewise.schemas import PREDS
 
+# Post-processing defaults: the catalog entry whose output is processed, the score a
+# candidate must exceed, the IoU above which a box is suppressed, and boxes kept per frame.
 DEFAULT_MODEL = "frame_detector"
 DEFAULT_VERSION = 3
 SCORE_THRESHOLD = 0.25

@@ -13,6 +13,7 @@ from framewise.session import work_dir
 from framewise.sources.datasets import read_dataset, read_path_sql, write_dataset
 from framewise.sources.tables import read_table
 
+# Stored datasets and dictionaries are written as this many files.
 DATASET_FILES = 4
 
 

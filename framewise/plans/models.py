@@ -14,6 +14,7 @@ from framewise.models.catalog import CatalogError, ModelCatalog, check_options,
 from framewise.session import bounded_broadcast, work_dir
 from framewise.sources.tables import read_table
 
+# Model name the scoring and training jobs use when none is given.
 DEFAULT_MODEL = "feature_regressor"
 
 RUNS = T.StructType(

@@ -22,6 +22,7 @@ from framewise.sources.datasets import read_dataset, write_dataset
 from framewise.sources.tables import read_table
 
 FRAME_KEY = fr.FRAME_KEY
+# Class name whose presence marks a frame as showing a person.
 PERSON = "person"
 log = logging.getLogger("framewise")
 
