@@ -23,7 +23,11 @@ def model_shape(h: int, w: int) -> tuple[int, int]:
 
 
 def pre_processing(options: dict | None = None):
-    """Returns ``f(image) -> (tensor, meta)`` for an image dict with width, height and RGB data."""
+    """Returns ``f(image) -> (tensor, meta)`` for an image dict with width, height and RGB data.
+
+    The tensor is the letterboxed picture channels-first as uint8; ``region_model``
+    reads byte values directly (byte / 255 is the usual [0, 1] scale).
+    """
 
     def f(image):
         if image is None or image.get("data") is None:
@@ -31,10 +35,18 @@ def pre_processing(options: dict | None = None):
         img = px.to_rgb(image["data"], image["width"], image["height"])
         if img is None:
             return None, None
-        mh, mw = model_shape(img.shape[0], img.shape[1])
-        boxed, gain, left, top = px.letterbox(img, mh, mw)
-        tensor = np.transpose(boxed, (2, 0, 1)).astype(np.float32) / np.float32(255.0)
-        return tensor, {"gain": gain, "left": left, "top": top, "h": img.shape[0], "w": img.shape[1]}
+        h, w = img.shape[:2]
+        mh, mw = model_shape(h, w)
+        gain = min(mh / h, mw / w)
+        nh, nw = max(1, round(h * gain)), max(1, round(w * gain))
+        top, left = (mh - nh) // 2, (mw - nw) // 2
+        ys = np.minimum(((np.arange(nh) + 0.5) * h / nh).astype(np.int64), h - 1)
+        xs = np.minimum(((np.arange(nw) + 0.5) * w / nw).astype(np.int64), w - 1)
+        # Same picture as ``pixels.letterbox``, built channels-first from the small frame.
+        tensor = np.full((3, mh, mw), px.GREY_FILL, dtype=np.uint8)
+        small = np.ascontiguousarray(np.transpose(img, (2, 0, 1)))
+        tensor[:, top:top + nh, left:left + nw] = small[:, ys][:, :, xs]
+        return tensor, {"gain": gain, "left": left, "top": top, "h": h, "w": w}
 
     return f
 
@@ -42,14 +54,18 @@ def pre_processing(options: dict | None = None):
 def region_model(options: dict | None = None):
     """Returns ``f(tensors) -> list of (label_ids, scores, boxes)`` in model-input pixels."""
     level = float((options or {}).get("level", 0.5))
+    # On the byte scale: above ``level`` and at least a quarter of the range above both other channels.
+    floor_byte = int(np.floor(level * 255)) + 1
+    margin = 64
 
     def f(tensors):
         out = []
         for t in tensors:
             labels, scores, boxes = [], [], []
+            wide = t.astype(np.int16)
             for c in range(3):
-                others = np.delete(t, c, axis=0).max(axis=0)
-                mask = (t[c] > level) & (t[c] - others > 0.25)
+                others = np.maximum(wide[(c + 1) % 3], wide[(c + 2) % 3])
+                mask = (wide[c] >= floor_byte) & (wide[c] - others >= margin)
                 if not mask.any():
                     continue
                 ys, xs = np.nonzero(mask)

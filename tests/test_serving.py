@@ -66,3 +66,16 @@ def test_onnx_flavor_scores_in_batches(spark):
     df = spark.createDataFrame(rows, "width int, height int, data binary").coalesce(1)
     got = df.select("width", sv.predict(spec, F.struct("width", "height", "data")).alias("p")).orderBy("width").collect()
     assert [(r.p.w2, r.p.h2) for r in got] == [(2.0, 6.0), (12.0, 20.0), (30.0, 42.0)]
+
+
+def test_detector_input_equals_letterbox():
+    from framewise.functions import pixels as px
+    from framewise.hooks import detector
+
+    rng = np.random.default_rng(3)
+    for h, w in ((18, 32), (27, 48), (480, 640), (7, 5)):
+        img = rng.integers(0, 256, (h, w, 3), dtype=np.uint8)
+        tensor, meta = detector.pre_processing()({"width": w, "height": h, "data": img.tobytes()})
+        boxed, gain, left, top = px.letterbox(img, *detector.model_shape(h, w))
+        assert (np.transpose(tensor, (1, 2, 0)) == boxed).all()
+        assert (meta["gain"], meta["left"], meta["top"]) == (gain, left, top)
