@@ -31,3 +31,35 @@ def nearest_centroid_sql(centroids: Sequence[tuple[int, Sequence[float]]], featu
         )
         options.append(f"named_struct('distance', {dist}, 'klass', {int(klass)})")
     return f"(CASE WHEN {features_ok_sql(features, n)} THEN array_min(array({', '.join(options)})) END)"
+
+
+def tree_sql(nodes: dict, node_id: int, features: str, num_classes: int) -> str:
+    """One decision tree as nested CASE: a leaf yields its normalised class distribution.
+
+    ``nodes`` maps node id to ``(left, right, feature_index, threshold, class_counts)``;
+    continuous splits send ``features[i] <= threshold`` left.
+    """
+    left, right, index, threshold, counts = nodes[node_id]
+    if left < 0:
+        total = sum(counts) or 1.0
+        return "array(" + ", ".join(_num(c / total) for c in list(counts)[:num_classes]) + ")"
+    return (
+        f"(CASE WHEN get({features}, {int(index)}) <= {_num(threshold)} "
+        f"THEN {tree_sql(nodes, left, features, num_classes)} "
+        f"ELSE {tree_sql(nodes, right, features, num_classes)} END)"
+    )
+
+
+def forest_sql(trees: list[dict], features: str, num_features: int, num_classes: int) -> str:
+    """``struct<prediction, probabilities>`` of a forest: per-tree class distributions summed,
+    normalised, and the most probable class index (ties to the smaller index)."""
+    zeros = "array(" + ", ".join("0D" for _ in range(num_classes)) + ")"
+    per_tree = ", ".join(tree_sql(t, 0, features, num_classes) for t in trees)
+    votes = f"aggregate(array({per_tree}), {zeros}, (acc, t) -> zip_with(acc, t, (a, b) -> a + b))"
+    probs = f"transform(_v, v -> v / aggregate(_v, 0D, (s, x) -> s + x))"
+    best = "-array_max(transform(_v, (v, i) -> named_struct('v', v, 'neg', -i))).neg"
+    body = (
+        f"aggregate(array({votes}), CAST(NULL AS STRUCT<prediction: INT, probabilities: ARRAY<DOUBLE>>), "
+        f"(ignored, _v) -> named_struct('prediction', {best}, 'probabilities', {probs}))"
+    )
+    return f"(CASE WHEN {features_ok_sql(features, num_features)} THEN {body} END)"

@@ -130,6 +130,27 @@ def fit_forest(train: DataFrame, max_depth: int = 2, seed: int = 0, trees: int =
     return rf.fit(prepared)
 
 
+def forest_scorer(spark, model, save_path: str) -> str:
+    """SQL for a fitted forest, compiled from its saved node table.
+
+    The model is saved with Spark ML's writer to ``save_path`` (a shared folder)
+    and its node table, bounded by trees x nodes, is read back as parameters.
+    """
+    from framewise.models.expressions import forest_sql
+
+    model.write().overwrite().save(save_path)
+    rows = spark.read.parquet(f"{save_path}/data").select("treeID", "nodeData.*").collect()
+    trees: dict[int, dict] = {}
+    for r in rows:
+        threshold = r["split"]["leftCategoriesOrThreshold"]
+        trees.setdefault(r["treeID"], {})[r["id"]] = (
+            r["leftChild"], r["rightChild"], r["split"]["featureIndex"],
+            threshold[0] if threshold else 0.0, list(r["impurityStats"]),
+        )
+    ordered = [trees[k] for k in sorted(trees)]
+    return forest_sql(ordered, "features", model.numFeatures, model.numClasses)
+
+
 def regression_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction",
                        prefix: str = "val_") -> DataFrame:
     """``(metric, value)`` rows: MAE, MSE, RMSE, R2 and score (= R2), computed in one pass."""

@@ -178,15 +178,27 @@ def score_nearest_centroid(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fit_random_forest(spark: SparkSession, base_dir: str, max_depth: int = 2, seed: int = 0,
-                      trees: int = 100) -> DataFrame:
-    """A seeded depth-2 forest fitted on training rows; eval rows with class and probabilities."""
+                      trees: int = 100, function: str = "forest_classifier",
+                      model_dir: str | None = None) -> DataFrame:
+    """A seeded depth-2 forest fitted on training rows; eval rows scored through SQL.
+
+    The fitted model is compiled into a SQL function named ``function`` (its
+    node table becomes nested CASE expressions), so the forest scores in
+    generated code and from SQL, like the linear models.
+    """
     train = tr.usable(tr.split_rows(features(spark, base_dir), "train"), need_label=False)
     model = tr.fit_forest(train, max_depth, seed, trees)
+    save_path = f"{(model_dir or work_dir(spark, 'models')).rstrip('/')}/{function}"
+    body = tr.forest_scorer(spark, model, save_path)
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {function}(features ARRAY<DOUBLE>) "
+        f"RETURNS STRUCT<prediction: INT, probabilities: ARRAY<DOUBLE>> RETURN {body}"
+    )
     evals = tr.usable(tr.split_rows(features(spark, base_dir), "eval"), need_label=False)
-    scored = model.transform(evals.withColumn("_x", tr.array_to_vector(F.col("features"))))
-    return scored.select(
-        "row_id", "klass", F.col("prediction").cast("int").alias("prediction"),
-        tr.vector_to_array(F.col("probability")).alias("probabilities"),
+    evals.createOrReplaceTempView("forest_eval_rows")
+    return spark.sql(
+        f"SELECT row_id, klass, p.prediction AS prediction, p.probabilities AS probabilities "
+        f"FROM (SELECT row_id, klass, {function}(features) AS p FROM forest_eval_rows)"
     )
 
 

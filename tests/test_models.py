@@ -141,3 +141,28 @@ def test_predict_helper_matches_sql(spark, sf001, scratch_dir):
     rows.createOrReplaceTempView("toy_rows")
     sql = {r.row_id: r.p for r in spark.sql("SELECT row_id, toy(features) AS p FROM toy_rows").collect()}
     assert version == 1 and got == sql == {1: 6.0, 2: None}
+
+
+def test_forest_sql_matches_spark_ml(spark, sf001, scratch_dir):
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    train = tr.usable(tr.split_rows(plans.features(spark, sf001), "train"), need_label=False)
+    model = tr.fit_forest(train, max_depth=2, seed=0, trees=25)
+    body = tr.forest_scorer(spark, model, f"{scratch_dir}/forest")
+    evals = tr.usable(tr.split_rows(plans.features(spark, sf001), "eval"), need_label=False)
+    mine = evals.select("row_id", F.expr(body).alias("p")).select("row_id", "p.prediction", "p.probabilities")
+    theirs = model.transform(evals.withColumn("_x", array_to_vector("features"))).select(
+        "row_id", F.col("prediction").cast("int").alias("prediction"),
+        vector_to_array("probability").alias("probabilities"))
+    a = {r.row_id: r for r in mine.collect()}
+    b = {r.row_id: r for r in theirs.collect()}
+    assert a.keys() == b.keys() and len(a) > 100
+    for k in a:
+        assert a[k].prediction == b[k].prediction
+        assert np.allclose(a[k].probabilities, b[k].probabilities, atol=1e-12)
+
+
+def test_fit_random_forest_scores_through_sql(spark, sf001):
+    got = plans.fit_random_forest(spark, sf001, trees=10)
+    assert got.count() > 0 and got.where("prediction IS NULL").count() == 0
+    assert spark.sql("SELECT forest_classifier(array(0D, 0D, 0D, 0D)).prediction AS p").first().p is not None
