@@ -104,3 +104,24 @@ def test_rate_and_shape_examples(spark):
     sizes = spark.createDataFrame([(1280, 720), (640, 480), (427, 640)], "width int, height int")
     shapes = [tuple(r.s) for r in sizes.select(model_shape().alias("s")).collect()]
     assert shapes == [(384, 640, 0.5), (480, 640, 1.0), (640, 448, 1.0)]
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.sampled_from([0.3, 0.5, 0.7, 0.9]),
+                          st.integers(0, 6).map(float), st.integers(0, 6).map(float),
+                          st.integers(1, 6).map(float), st.integers(1, 6).map(float)),
+                min_size=1, max_size=15),
+       st.integers(1, 6))
+def test_suppression_matches_brute_force(spark, cands, cap):
+    import pandas as pd
+
+    from tests import oracles
+
+    raw = _raw(spark, cands)
+    got = det.explode_kept(det.suppress_frames(det.check_rows(raw, _dictionary(spark)), cap=cap))
+    got_rows = sorted((r.rank, r.label_id, round(r.score, 6), r.xmin, r.ymin, r.xmax, r.ymax) for r in got.collect())
+    pdf = pd.DataFrame(raw.collect(), columns=raw.columns)
+    want = oracles.suppress(pdf, 3, cap=cap)
+    want_rows = sorted((int(r.rank), int(r.label_id), round(float(r.score), 6), float(r.xmin), float(r.ymin),
+                        float(r.xmax), float(r.ymax)) for r in want.itertuples())
+    assert got_rows == want_rows
