@@ -11,12 +11,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from framewise.functions.boxes import union_area_sql
 from framewise.functions.media import format_media_time, image_from_frame
 from framewise.operators import detections as det
 from framewise.operators import frames as fr
 from framewise.plans.detections import kept_per_frame
+from framewise.schemas import FRAMES
 from framewise.session import work_dir
 from framewise.sources.datasets import read_dataset, write_dataset
 from framewise.sources.tables import read_table
@@ -244,16 +246,22 @@ def export_sampled_video_frames(spark: SparkSession, base_dir: str, out_dir: str
                                 fps: float = 5.0, files: int = 4) -> DataFrame:
     """Store every video's frames thinned to ``fps`` as a frame dataset.
 
-    Frames with null or wrong-length pixels go to ``<out_dir>/quarantine``; the
-    rest to ``<out_dir>/frames`` (overwrite, ``files`` files). Returns the dataset
+    One pass over the pixels writes both outcomes, partitioned by ``part``:
+    frames with exact RGB bytes to ``<out_dir>/export/part=frames`` (at most
+    ``files`` files) and frames with null or wrong-length pixels to
+    ``<out_dir>/export/part=quarantine``, overwriting. Returns the frame dataset
     read back from its folder.
     """
-    out_dir = out_dir or work_dir(spark, "export_sampled_video_frames")
+    out_dir = (out_dir or work_dir(spark, "export_sampled_video_frames")).rstrip("/")
     sampled = fr.sample_frames(read_table(spark, base_dir, "frames"), read_table(spark, base_dir, "videos"), fps)
-    good = fr.good_pixels(sampled)
-    write_dataset(sampled.where(~good | good.isNull()), f"{out_dir}/quarantine")
-    write_dataset(sampled.where(good), f"{out_dir}/frames", files=files)
-    exported = read_dataset(spark, f"{out_dir}/frames")
+    part = F.when(fr.good_pixels(sampled), "frames").otherwise("quarantine")
+    sampled.withColumn("part", part).repartition(files).write.mode("overwrite").partitionBy("part").parquet(
+        f"{out_dir}/export"
+    )
+    try:
+        exported = read_dataset(spark, f"{out_dir}/export/part=frames")
+    except AnalysisException:  # no frame had exact pixels: nothing was written there
+        exported = spark.createDataFrame([], FRAMES)
     log.info("exported %d frames at %s fps to %s", exported.count(), fps, out_dir)
     first = exported.select("video_id", "frame_id", format_media_time(F.col("ts"), millis=True).alias("t"))
     for row in first.orderBy("video_id", "frame_id").limit(5).collect():

@@ -98,3 +98,22 @@ def test_incremental_export_matches_batch_export(spark, sf001, scratch_dir):
     want = vplans.export_sampled_video_frames(spark, sf001, out_dir=f"{scratch_dir}/batch")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_export_with_no_good_pixels_is_empty(spark, scratch_dir):
+    import datetime as dt
+
+    from framewise.plans import video as vplans
+    from framewise.schemas import FRAMES, VIDEOS
+
+    # Made-up tables: every frame's pixel data is truncated, so all are quarantined.
+    base = f"{scratch_dir}/tables"
+    spark.createDataFrame(
+        [(1, i, dt.datetime(1970, 1, 1), 2, 2, b"\x00") for i in range(10)], FRAMES
+    ).write.parquet(f"{base}/frames.parquet")
+    spark.createDataFrame(
+        [(1, "v.mp4", "t", None, 25.0, 2, 2, None, dt.datetime(2026, 1, 1), None)], VIDEOS
+    ).write.parquet(f"{base}/videos.parquet")
+    got = vplans.export_sampled_video_frames(spark, base, out_dir=f"{scratch_dir}/out")
+    assert got.count() == 0 and got.columns == FRAMES.fieldNames()
+    assert spark.read.parquet(f"{scratch_dir}/out/export/part=quarantine").count() == 2  # frames 0 and 5
