@@ -83,22 +83,13 @@ def contexts(data: np.ndarray, offsets: np.ndarray, depth: int) -> tuple[np.ndar
     """A key for each byte of each text and for its end, and where each text's begin. Texts start after ``depth`` end bytes."""
     padded = np.concatenate([np.full(depth, END, np.uint8), np.insert(data, np.repeat(offsets[1:], depth), END)])
     size = len(padded) - depth
-    keys = np.zeros(size, np.uint64)
-    for back in range(1, depth + 1):
-        keys = (keys << np.uint64(8)) | padded[depth - back : depth - back + size]
-    keys = (keys << np.uint64(8)) | padded[depth:]
-    texts = np.arange(len(offsets) - 1)
-    begins = offsets[:-1] + texts * depth
-    told = np.bincount(begins, minlength=size + 1) - np.bincount(begins + np.diff(offsets) + 1, minlength=size + 1)
-    return keys[np.cumsum(told)[:size] > 0], offsets + np.arange(len(offsets))
-
-
-def tally(keys: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys, and how often each is ``counted``."""
-    every, (seen, n) = np.unique(keys), np.unique(keys[counted], return_counts=True)
-    counts = np.zeros(len(every), np.int64)
-    counts[np.searchsorted(every, seen)] = n
-    return every, counts
+    keys = padded[depth - 1 : depth - 1 + size].astype(np.uint64)
+    for back in [*range(2, depth + 1), 0]:
+        keys <<= np.uint64(8)
+        keys |= padded[depth - back : depth - back + size]
+    # Of the end bytes after a text, the first is told, the others only part texts.
+    spare = (offsets[1:] + np.arange(len(offsets) - 1) * depth)[:, None] + np.arange(1, depth)
+    return np.delete(keys, spare.reshape(-1)), offsets + np.arange(len(offsets))
 
 
 def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +97,7 @@ def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return keys, np.bincount(at, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
 
 
-def score_texts(docs: DataFrame, training: Column, text: str = "text", key: str = "doc_id", depth: int = 4, block_bytes: int = blocks.BLOCK_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, text: str = "text", key: str = "doc_id", depth: int = 5, block_bytes: int = blocks.BLOCK_BYTES) -> DataFrame:
     """Score every text by the documents for which ``training`` holds (null counts as true).
 
     Capitals A to Z count as small letters. Adds, replacing columns of these names:
@@ -136,8 +127,8 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", key: str
         words, grams = [], []
         for batch, hashes, first, keys, begins in parts(table):
             train = batch["mark"].to_numpy(zero_copy_only=False)
-            words += [tally(hashes, np.repeat(train, np.diff(first))), (np.array([WORD]), np.array([train.sum()]))]
-            grams.append(tally(keys, np.repeat(train, np.diff(begins))))
+            words += [tokens.count(hashes, np.repeat(train, np.diff(first))), (np.array([WORD]), np.array([train.sum()]))]
+            grams.append(tokens.count(keys, np.repeat(train, np.diff(begins))))
         (words, known), (grams, counts) = merged(words), merged(grams)
         # Contexts that share their two nearest bytes meet in one bucket, with all that is below them.
         near = n + (tokens.mix(grams >> np.uint64(8 * depth - 8)) % np.uint64(n)).astype(np.int64)
@@ -178,14 +169,15 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", key: str
         told, values = blocks.unpack(answered, np.float64)[:2]
         order = np.argsort(told)
         told, values = told[order], values[order]
+        known = tokens.Lookup(told, values)
         end = values[np.searchsorted(told, WORD)]
         out = []
         for batch, hashes, first, keys, begins in parts(table):
-            seen = values[np.searchsorted(told, hashes)]
+            seen = known[hashes]
             sums = lambda x, at: np.diff(np.append(0, np.cumsum(x))[at])
             out.append(pa.table({
                 "text": batch["text"], "row": batch["row"],
-                "score": sums(values[np.searchsorted(told, keys)], begins),
+                "score": sums(known[keys], begins),
                 "n_bytes": np.diff(begins),
                 "n_tokens": np.diff(first) + 1,
                 "n_known": sums((seen > 0).astype(np.int64), first) + int(end > 0),

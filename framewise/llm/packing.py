@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from framewise.llm.sqltools import words
+from framewise.llm.sqltools import numbers, words
 from framewise.session import checkpoint_root
 
 LENGTHS = (2048, 4096, 8192)
@@ -97,7 +97,7 @@ def pack_documents(docs: DataFrame, size: str, key: str = "doc_id", lengths: tup
     counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
     steps = plan(counts, lengths)
     # Number the pieces of a length in parts of bounded size, so that a common length fills no task.
-    shares = F.lit([1 + counts.get(x, 0) // PART_ROWS for x in range(most + 1)])
+    shares = numbers([1 + counts.get(x, 0) // PART_ROWS for x in range(most + 1)], "int")
     dealt = pieces.withColumn("part", F.pmod(F.xxhash64("rank", "start"), F.get(shares, F.col("length").cast("int"))))
     checkpoint_root(docs.sparkSession)
     sums = dealt.groupBy("length", "part").count()

@@ -10,7 +10,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framewise.llm.sqltools import let
+from framewise.llm.sqltools import let, numbers
 
 # Kind, pattern, group that must be long enough, least length. In this order at equal starts.
 PATTERNS = [
@@ -97,7 +97,7 @@ def fit(samples: DataFrame) -> list[float]:
 
 def log_ratio(string: Column, ratios: list[float]) -> Column:
     """How much likelier ``string`` is as a random string than as an ordinary one, as a logarithm."""
-    table = F.lit(ratios)
+    table = numbers(ratios, "double")
     seen = F.struct(F.lit(0).alias("last"), F.lit(0.0).alias("sum"))
 
     def step(s: Column, letter: Column) -> Column:

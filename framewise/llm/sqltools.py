@@ -21,5 +21,6 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), BREAK), lambda w: w != "")
 
 
-def same(left: Column, right: Column) -> Column:
-    return left.eqNullSafe(right)
+def numbers(values: list, kind: str) -> Column:
+    """A constant array. One string that Spark parses once is far quicker to plan than thousands of literals."""
+    return F.split(F.lit(",".join(map(repr, values))), ",").cast(f"array<{kind}>")

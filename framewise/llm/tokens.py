@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 # Bytes hashed at a time: bounds the temporary arrays, whatever a text's length.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 16
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -135,3 +135,35 @@ def shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     who, runs = who[order], runs[order]
     new = np.append(True, (runs[1:] != runs[:-1]) | (who[1:] != who[:-1]))[: len(runs)]
     return runs[new], np.searchsorted(who[new], np.arange(len(first)))
+
+
+class Lookup:
+    """Find values by 64-bit keys, mostly with one look at a hashed slot instead of a search."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        """``keys`` must be sorted and distinct."""
+        self.keys, self.values = keys, values
+        self.shift = np.uint64(64 - max(10, (4 * len(keys)).bit_length()))
+        self.slots = np.zeros(1 << (64 - int(self.shift)), np.int32)
+        self.slots[self.slot(keys)] = np.arange(len(keys))
+
+    def slot(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys * np.uint64(BASE)) >> self.shift).astype(np.int64)
+
+    def __getitem__(self, wanted: np.ndarray) -> np.ndarray:
+        """Values of keys that are all known."""
+        if not len(wanted):
+            return self.values[:0]
+        at = self.slots[self.slot(wanted)]
+        other = np.flatnonzero(self.keys[at] != wanted)
+        at[other] = np.searchsorted(self.keys, wanted[other])
+        return self.values[at]
+
+
+def count(keys: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and how often each is ``counted``."""
+    seen, n = np.unique(keys[counted], return_counts=True)
+    every = np.union1d(seen, np.unique(keys[~counted]))
+    sums = np.zeros(len(every), np.int64)
+    sums[np.searchsorted(every, seen)] = n
+    return every, sums
