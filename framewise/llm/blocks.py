@@ -46,6 +46,21 @@ def rows_again(found: DataFrame, docs: DataFrame, text: str, *more: str) -> Data
     return found.select(*own, *more)
 
 
+def planes(numbers: np.ndarray) -> bytes:
+    """First all lowest bytes, then the next ones: the shuffle's compression finds what they have in common."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def numbers(packed: bytes, dtype: type) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    return np.frombuffer(packed, np.uint8).reshape(size, -1).T.copy().reshape(-1).view(dtype)
+
+
+def steps(keys: np.ndarray) -> bytes:
+    """Keys as differences, which are small in a sorted array; any order comes back the same."""
+    return planes(np.diff(keys, prepend=np.zeros(1, np.uint64)))
+
+
 def pack(block: int, keys: np.ndarray, marks: np.ndarray, buckets: int, bucket: np.ndarray | None = None,
          texts: list[bytes] | None = None) -> pa.Table:
     """One row for each bucket that any of the ``keys`` fall into. ``marks``: one 64-bit number for each key."""
@@ -56,16 +71,16 @@ def pack(block: int, keys: np.ndarray, marks: np.ndarray, buckets: int, bucket:
     return pa.table({
         "_bucket": pa.array(used, pa.int32()),
         "_from": pa.array([block] * len(used), pa.int32()),
-        "keys": pa.array([keys[p].tobytes() for p in parts], pa.binary()),
-        "marks": pa.array([marks[p].tobytes() for p in parts], pa.binary()),
+        "keys": pa.array([steps(keys[p]) for p in parts], pa.binary()),
+        "marks": pa.array([planes(marks[p]) for p in parts], pa.binary()),
         "texts": pa.array([texts and [texts[i] for i in p] for p in parts], pa.list_(pa.binary())),
     })
 
 
 def unpack(table: pa.Table, dtype: type = np.int64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All keys of packed rows, their marks, and the row each came from."""
-    keys = [np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()]
-    marks = [np.frombuffer(x, dtype) for x in table["marks"].to_pylist()]
+    keys = [np.cumsum(numbers(x, np.uint64), dtype=np.uint64) for x in table["keys"].to_pylist()]
+    marks = [numbers(x, dtype) for x in table["marks"].to_pylist()]
     rows = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
     return np.concatenate([np.zeros(0, np.uint64), *keys]), np.concatenate([np.zeros(0, dtype), *marks]), rows
 
@@ -76,8 +91,8 @@ def replies(table: pa.Table, keys: np.ndarray, marks: np.ndarray, rows: np.ndarr
     parts = [(table["_from"][i].as_py(), slice(cuts[i], cuts[i + 1])) for i in range(table.num_rows) if cuts[i] < cuts[i + 1]]
     return pa.table({
         "_block": pa.array([b for b, _ in parts], pa.int32()),
-        "keys": pa.array([keys[p].tobytes() for _, p in parts], pa.binary()),
-        "marks": pa.array([marks[p].tobytes() for _, p in parts], pa.binary()),
+        "keys": pa.array([steps(keys[p]) for _, p in parts], pa.binary()),
+        "marks": pa.array([planes(marks[p]) for _, p in parts], pa.binary()),
     })
 
 

@@ -163,6 +163,7 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", key: str
             told = told[np.lexsort((told[:, 1], told[:, 0]))]
             by_level = {x: told[told[:, 0] == x, 1:] for x in range(8)}
             value = sum(np.log10(Level(every, total, depth, x).chances(by_level, x)) for x in range(8))
+            value = value.astype(np.float32).astype(np.float64)  # seven digits travel in half the space
         return blocks.replies(table, keys, value[np.searchsorted(every, keys)], rows)
 
     def score(table: pa.Table, answered: pa.Table) -> pa.Table:
