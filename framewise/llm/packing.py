@@ -14,7 +14,7 @@ from framewise.llm.sqltools import numbers, words
 from framewise.session import checkpoint_root
 
 LENGTHS = (2048, 4096, 8192)
-PART_ROWS = 20_000
+PART_ROWS = 2_000
 PLACED = ["start", "length", "sequence", "position", "sequence_length"]
 
 

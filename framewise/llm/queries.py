@@ -84,5 +84,5 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes from each document, and at which points of training."""
-    mixed = mixing.mix_sources(table(spark, folder, "documents").select("doc_id", "text", "source"))
+    mixed = mixing.mix_sources(table(spark, folder, "documents").select("doc_id", "text", "source"), keep=["doc_id"])
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "positions")

@@ -90,8 +90,14 @@ def fit(samples: DataFrame) -> list[float]:
         .groupBy("random", "pair").count().where(F.length("pair") == 2)
     )
     counts = {(r.random, r.pair): r["count"] for r in pairs.where(F.col("pair").rlike("^[A-Za-z0-9+/_=-]{2}$")).collect()}
-    of = {(kind, a): sum(counts.get((kind, a + b), 0) for b in LETTERS) for kind in (True, False) for a in LETTERS}
-    chance = lambda kind, a, b: (counts.get((kind, a + b), 0) + 0.5) / (of[kind, a] + 0.5 * size)
+    after = {(kind, a): sum(counts.get((kind, a + b), 0) for b in LETTERS) for kind in (True, False) for a in LETTERS}
+    reach = {(kind, b): sum(counts.get((kind, a + b), 0) for a in LETTERS) for kind in (True, False) for b in LETTERS}
+
+    def chance(kind: bool, a: str, b: str) -> float:
+        """Transitions seen too rarely lean on how common the second letter is."""
+        letter = (reach[kind, b] + 0.5) / (sum(reach[kind, x] for x in LETTERS) + 0.5 * size)
+        return (counts.get((kind, a + b), 0) + letter) / (after[kind, a] + 1)
+
     return [log(chance(True, a, b) / chance(False, a, b)) for a in LETTERS for b in LETTERS]
 
 
