@@ -1,11 +1,8 @@
-"""Hooks and a small built-in model for frame detectors.
+"""Hooks for frame detectors.
 
 ``pre_processing`` letterboxes a frame into the model input and makes the
 channels-first float tensor; ``post_processing`` maps the model's boxes back to
 frame pixels, applies greedy per-class suppression and packs parallel arrays.
-``region_model`` is a small colour-region detector that finds, per colour channel,
-the box around pixels where that channel dominates; it stands in for a neural
-network so the serving path can be run end to end without weights.
 """
 
 from __future__ import annotations
@@ -25,8 +22,7 @@ def model_shape(h: int, w: int) -> tuple[int, int]:
 def pre_processing(options: dict | None = None):
     """Returns ``f(image) -> (tensor, meta)`` for an image dict with width, height and RGB data.
 
-    The tensor is the letterboxed picture channels-first as uint8; ``region_model``
-    reads byte values directly (byte / 255 is the usual [0, 1] scale).
+    The tensor is the letterboxed picture channels-first as uint8.
     """
 
     def f(image):
@@ -51,34 +47,6 @@ def pre_processing(options: dict | None = None):
     return f
 
 
-def region_model(options: dict | None = None):
-    """Returns ``f(tensors) -> list of (label_ids, scores, boxes)`` in model-input pixels."""
-    level = float((options or {}).get("level", 0.5))
-    # On the byte scale: above ``level`` and at least a quarter of the range above both other channels.
-    floor_byte = int(np.floor(level * 255)) + 1
-    margin = 64
-
-    def f(tensors):
-        out = []
-        for t in tensors:
-            labels, scores, boxes = [], [], []
-            wide = t.astype(np.int16)
-            for c in range(3):
-                others = np.maximum(wide[(c + 1) % 3], wide[(c + 2) % 3])
-                mask = (wide[c] >= floor_byte) & (wide[c] - others >= margin)
-                if not mask.any():
-                    continue
-                ys, xs = np.nonzero(mask)
-                x0, y0, x1, y1 = xs.min(), ys.min(), xs.max() + 1, ys.max() + 1
-                labels.append(c)
-                scores.append(float(mask[y0:y1, x0:x1].mean()))
-                boxes.append([float(x0), float(y0), float(x1), float(y1)])
-            out.append((labels, scores, boxes))
-        return out
-
-    return f
-
-
 def _iou(a, b) -> float:
     iw = max(0.0, min(a[2], b[2]) - max(a[0], b[0]))
     ih = max(0.0, min(a[3], b[3]) - max(a[1], b[1]))

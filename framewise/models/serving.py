@@ -21,10 +21,8 @@ from pyspark.sql.functions import pandas_udf
 from framewise.models.catalog import check_options
 
 DETECTIONS_DDL = "struct<boxes:array<array<int>>,scores:array<double>,label_ids:array<int>>"
-CLASS_DDL = "struct<label_id:int,score:double>"
 DEFAULT_PRE = "hooks.detector.pre_processing"
 DEFAULT_POST = "hooks.detector.post_processing"
-DEFAULT_MODEL = "hooks.detector.region_model"
 
 
 @dataclass
@@ -36,6 +34,7 @@ class ModelSpec:
     pre_processing: str | None = DEFAULT_PRE
     post_processing: str | None = DEFAULT_POST
     options: dict[str, str] = field(default_factory=dict)
+    parameters: list[float] | None = None  # a linear model's coefficients, then its intercept
 
 
 def load_spec(text: str) -> ModelSpec:
@@ -50,6 +49,7 @@ def load_spec(text: str) -> ModelSpec:
         output_schema=doc.get("schema") or DETECTIONS_DDL,
         pre_processing=transforms.get("pre"), post_processing=transforms.get("post"),
         options={str(k): str(v) for k, v in (doc.get("options") or {}).items()},
+        parameters=doc.get("parameters"),
     )
 
 
@@ -60,14 +60,15 @@ def dump_spec(spec: ModelSpec) -> str:
         "version": "1.0", "name": spec.name, "model": {"uri": spec.uri, "flavor": spec.flavor},
         "schema": spec.output_schema,
         "transforms": {"pre": spec.pre_processing, "post": spec.post_processing},
-        "options": dict(spec.options),
+        "options": dict(spec.options), "parameters": spec.parameters,
     }, sort_keys=False)
 
 
 def spec_from_row(row) -> ModelSpec:
     """A spec from a catalog row."""
     return ModelSpec(row["name"], row["uri"], row["flavor"], row["output_schema"] or DETECTIONS_DDL,
-                     row["pre_processing"], row["post_processing"], dict(row["options"] or {}))
+                     row["pre_processing"], row["post_processing"], dict(row["options"] or {}),
+                     None if row["coefficients"] is None else [*row["coefficients"], row["intercept"]])
 
 
 def resolve(dotted: str):
@@ -95,8 +96,20 @@ def model_factory(spec: ModelSpec):
             return lambda tensors: list(session.run(None, {name: np.stack(tensors)})[0])
 
         return onnx_factory
-    target = spec.uri.split(":", 1)[1] if spec.uri.startswith("python:") else DEFAULT_MODEL
-    return resolve(target)
+    if spec.flavor == "features":  # what the pre-processing hook returns is the result
+        return lambda options: lambda tensors: tensors
+    if spec.flavor == "logistic" and spec.parameters:
+        *weights, intercept = spec.parameters
+
+        def logistic(options):
+            import numpy as np
+
+            return lambda tensors: [1 / (1 + np.exp(-(t["shares"] @ np.array(weights) + intercept))) for t in tensors]
+
+        return logistic
+    if spec.flavor == "python" and spec.uri.startswith("python:"):
+        return resolve(spec.uri.split(":", 1)[1])
+    raise ValueError(f"no runtime for model {spec.name!r} of flavor {spec.flavor!r} at {spec.uri}")
 
 
 def _identity_pre(options):
@@ -151,20 +164,3 @@ def predict(spec: ModelSpec, image: Column) -> Column:
             yield pd.DataFrame({k: [None if v is None else v[k] for v in out] for k in fields})
 
     return F.explode(F.array(score(image)))
-
-
-def classify(options: dict | None = None):
-    """Post-processing for a whole-image classifier: the best class and its score."""
-
-    def f(outputs, metas):
-        res = []
-        for o in outputs:
-            labels, scores, _ = o
-            if not scores:
-                res.append({"label_id": None, "score": None})
-                continue
-            best = max(range(len(scores)), key=lambda i: (scores[i], -labels[i]))
-            res.append({"label_id": int(labels[best]), "score": float(scores[best])})
-        return res
-
-    return f

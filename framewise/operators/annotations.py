@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from framewise.functions.boxes import box2d_from_top_left
 from framewise.functions.media import image_from_uri
-from framewise.session import bounded_broadcast
 
 # Folder prefix that image paths are built with when the caller gives none.
 DEFAULT_PREFIX = "data/coco_sample/train_sample/"
@@ -40,7 +39,7 @@ def classify_annotations(annotations: DataFrame, images: DataFrame, categories:
     Categories are a bounded vocabulary and are broadcast after a size check; the
     image check is a join on ``image_id`` against the distinct listed ids.
     """
-    cats = bounded_broadcast(categories.select(F.col("id").alias("_cat_id"), "name"))
+    cats = categories.select(F.col("id").alias("_cat_id"), "name")
     image_ids = images.select(F.col("image_id").alias("_img_id")).distinct()
     anns = annotations.dropDuplicates(["ann_id"])
     joined = (
@@ -77,7 +76,7 @@ def annotated_images(images: DataFrame, annotations: DataFrame, categories: Data
     Invalid boxes and unknown categories are dropped before the shuffle; unknown
     images drop out in the join with the listing, which shares the grouping key.
     """
-    cats = bounded_broadcast(categories.select(F.col("id").alias("category_id"), "name"))
+    cats = categories.select(F.col("id").alias("category_id"), "name")
     valid = annotations.where(bbox_ok(F.col("bbox"))).join(cats, "category_id", "inner")
     nested = nest_annotations(valid)
     listing = distinct_images(images).select("image_id", "file_name", "width", "height")

@@ -13,28 +13,29 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from framewise.functions.media import rgb_bytes_ok
-from framewise.session import bounded_broadcast
+from framewise.session import work_dir
 
 FRAME_KEY = ["video_id", "frame_id"]
-RATE_SCALE = 1_000_000  # frame rates are compared as exact multiples of 1e-6 fps
+RATE_SCALE = 10**9  # frame rates are compared as exact multiples of 1e-9 fps
 
 
 def rate_units(fps: float) -> int:
-    """A frame rate as an exact integer number of micro-frames per second."""
+    """A frame rate as a whole number of billionths of a frame per second."""
     return int(Decimal(str(fps)) * RATE_SCALE)
 
 
 def native_rate_units(native_fps: Column) -> Column:
-    """The stored double rate read as its decimal value (29.97 is 2997/100), in micro-fps."""
-    return (native_fps.cast("decimal(20,6)") * F.lit(RATE_SCALE)).cast("long")
+    """The stored double rate read as its decimal value (29.97 is 2997/100), in the same units."""
+    return (native_fps.cast("decimal(20,9)") * F.lit(RATE_SCALE)).cast("long")
 
 
 def keep_at_rate_sql(fps: float, frame_id: str = "frame_id", native_units: str = "_native_units") -> str:
     """Frame i is kept when i = 0 or floor(i * fps / native) grows from i - 1 to i.
 
-    Exact integer arithmetic on the rates in micro-fps; it depends on the frame id
+    Exact integer arithmetic on the rates in billionths; it depends on the frame id
     only, so the answer is the same whichever neighbours were decoded.
     """
     f = rate_units(fps)
@@ -45,11 +46,10 @@ def keep_at_rate_sql(fps: float, frame_id: str = "frame_id", native_units: str =
 
 
 def native_rates(videos: DataFrame) -> DataFrame:
-    """``(video_id, _native_units)`` for videos with a known rate, broadcast when small."""
-    rates = videos.where(F.col("native_fps").isNotNull()).select(
+    """``(video_id, _native_units)`` for videos with a known rate."""
+    return videos.where(F.col("native_fps").isNotNull()).select(
         "video_id", native_rate_units(F.col("native_fps")).alias("_native_units")
     )
-    return bounded_broadcast(rates)
 
 
 def at_rate(df: DataFrame, videos: DataFrame, fps: float, start: int | None = None,
@@ -70,31 +70,45 @@ def at_rate(df: DataFrame, videos: DataFrame, fps: float, start: int | None = No
     return joined.where(F.expr(keep_at_rate_sql(fps))).drop("_native_units")
 
 
-def distinct_frames(frames: DataFrame) -> DataFrame:
-    """One row per ``(video_id, frame_id)``; repeated deliveries are exact copies."""
-    return frames.dropDuplicates(FRAME_KEY)
+def numbered_rows(frames: DataFrame) -> DataFrame:
+    """``frames`` with each row's place in its file, ``_file`` and ``_row``, if it is read from files."""
+    try:
+        return frames.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return frames
 
 
-def spread_frames(frames: DataFrame) -> DataFrame:
-    """Distinct frames hash-partitioned by key over the cluster's shuffle parallelism.
+def distinct_frames(frames: DataFrame) -> DataFrame:
+    """One row per ``(video_id, frame_id)``; repeated deliveries are exact copies.
 
-    For stages that spend CPU per pixel in Python: the explicit partition count
-    keeps adaptive execution from merging a small-but-heavy table into one task,
-    and the deduplication reuses this partitioning instead of shuffling again.
+    Surplus copies are found from the keys and each row's place in its file. That
+    list is short and is stored first, so that Spark knows its size and usually
+    broadcasts it: the pixels are filtered where they are read. Frames that don't
+    come from files are deduplicated by a shuffle.
     """
-    spark = frames.sparkSession
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return frames.repartition(n, *FRAME_KEY).dropDuplicates(FRAME_KEY)
+    placed = frames if "_file" in frames.columns else numbered_rows(frames)
+    if "_file" not in placed.columns:
+        return placed.dropDuplicates(FRAME_KEY)
+    copies = placed.groupBy(*FRAME_KEY).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(F.struct("_file", "_row")).alias("_first")
+    ).where(F.col("_n") > 1)
+    path = work_dir(frames.sparkSession, "frame_copies")
+    copies.select(*FRAME_KEY, "_first").write.parquet(path)
+    listed = frames.sparkSession.read.schema(copies.select(*FRAME_KEY, "_first").schema).parquet(path)
+    return placed.join(listed, FRAME_KEY, "left").where(
+        F.col("_first").isNull() | (F.struct("_file", "_row") == F.col("_first"))
+    ).drop("_file", "_row", "_first")
 
 
 def sample_frames(frames: DataFrame, videos: DataFrame, fps: float = 1.0, start: int | None = None,
                   end: int | None = None) -> DataFrame:
     """Frames thinned to ``fps``, each kept frame once, source ids kept.
 
-    The rate predicate runs before deduplication, so only kept frames shuffle.
+    The rate predicate runs before deduplication, and neither moves pixels.
     """
     cols = [c for c in ("video_id", "frame_id", "ts", "width", "height", "image_data") if c in frames.columns]
-    return distinct_frames(at_rate(frames.select(*cols), videos, fps, start, end))
+    place = [c for c in ("_file", "_row") if c in numbered_rows(frames).columns]
+    return distinct_frames(at_rate(numbered_rows(frames).select(*cols, *place), videos, fps, start, end))
 
 
 def good_pixels(frames: DataFrame) -> Column:

@@ -10,20 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framewise.functions.numbering import number_rows
-from framewise.session import bounded_broadcast
 
 
 def label_dictionary(categories: DataFrame, start: int = 0) -> DataFrame:
     """``(id int, label string)``: ``start`` plus each category's position by id.
 
-    The vocabulary is counted once (a metadata read for Parquet); when that count
-    is within the broadcast limit the result carries a broadcast hint, so joins
-    against it never shuffle the detections.
+    The vocabulary is counted once (a metadata read for Parquet).
     """
     rows = categories.count()
     numbered = number_rows(categories.select("id", "name"), "id", out="_label_id", start=start, rows=rows)
-    out = numbered.select(F.col("_label_id").alias("id"), F.col("name").alias("label"))
-    return bounded_broadcast(out, known_rows=rows)
+    return numbered.select(F.col("_label_id").alias("id"), F.col("name").alias("label"))
 
 
 def lookup_labels(dictionary: DataFrame, names: list[str], ids: list[int]) -> DataFrame:

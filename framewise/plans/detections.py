@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from framewise.functions.boxes import box_from_array, box_to_array
 from framewise.operators import detections as det
 from framewise.operators.labels import label_dictionary
-from framewise.session import bounded_broadcast, checkpoint_root, work_dir
+from framewise.session import checkpoint_root, work_dir
 from framewise.sources.datasets import read_dataset, write_dataset
 from framewise.sources.tables import read_table
 
@@ -152,7 +152,7 @@ def preview_scored_frames(spark: SparkSession, base_dir: str, n: int = 10) -> Da
     """
     frames = read_table(spark, base_dir, "frames").select(*FRAME_KEY, "width", "height")
     first = det.frame_sizes(frames).orderBy(*FRAME_KEY).limit(n)
-    chosen = bounded_broadcast(first.select(*FRAME_KEY), max_rows=max(n, 1))
+    chosen = first.select(*FRAME_KEY)
     raw = read_table(spark, base_dir, "raw_detections").join(chosen, FRAME_KEY, "left_semi")
     kept = kept_per_frame(spark, base_dir, raw=raw)
     return det.frame_predictions(kept, first).orderBy(*FRAME_KEY)

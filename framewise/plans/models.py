@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from framewise.models import training as tr
 from framewise.models.catalog import CatalogError, ModelCatalog, check_options, latest_versions
-from framewise.session import bounded_broadcast, work_dir
+from framewise.session import work_dir
 from framewise.sources.tables import read_table
 
 # Model name the scoring and training jobs use when none is given.
@@ -250,12 +250,10 @@ def select_features(spark: SparkSession, base_dir: str, positions: tuple[int, ..
 def tail_holdout(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` usable rows with the largest ``row_id`` are 'test', the rest 'train'.
 
-    The top ``n`` are found per partition and merged (no global sort), then
-    broadcast back: at most ``n`` rows cross to every task.
+    Whether the test rows are broadcast or shuffled is left to Spark, which knows their size.
     """
     rows = tr.usable(features(spark, base_dir)).select("row_id")
-    test = bounded_broadcast(rows.orderBy(F.col("row_id").desc()).limit(n).withColumn("_test", F.lit(True)),
-                             max_rows=max(n, 1))
+    test = rows.orderBy(F.col("row_id").desc()).limit(n).withColumn("_test", F.lit(True))
     return rows.join(test, "row_id", "left").select(
         "row_id", F.when(F.col("_test"), "test").otherwise("train").alias("role")
     )

@@ -29,24 +29,13 @@ PERSON = "person"
 log = logging.getLogger("framewise")
 
 
-def video_view(spark: SparkSession, base_dir: str, fps: float = 1.0, out_dir: str | None = None,
-               view_name: str = "video_frames", chunk_frames: int = 256) -> DataFrame:
-    """Store decoded frames as raw frame files and name a sampled view of them for SQL.
+def video_view(spark: SparkSession, base_dir: str, fps: float = 1.0, view_name: str = "video_frames") -> DataFrame:
+    """Name the decoded frames, thinned to ``fps``, as a view for SQL, and return it.
 
-    Runs ``CREATE TEMP VIEW <view_name> USING framewise_video OPTIONS (path, fps)``
-    over the stored files and returns the view: frames with exact RGB bytes,
-    thinned to ``fps`` with source ids kept and media times derived from the rate.
+    Frames whose bytes don't match their size are left out; a video may change its frame size.
     """
-    from framewise.sources.video import register_video_source, write_raw_video
-
-    root = (out_dir or work_dir(spark, "raw_video")).rstrip("/")
-    write_raw_video(read_table(spark, base_dir, "frames"), read_table(spark, base_dir, "videos"), root,
-                    chunk_frames).count()
-    register_video_source(spark)
-    spark.sql(
-        f"CREATE OR REPLACE TEMP VIEW {view_name} USING framewise_video "
-        f"OPTIONS (path '{root}', fps '{fps}', chunk_frames '{chunk_frames}')"
-    )
+    sampled = sample_frames_at_rate(spark, base_dir, fps, view_name=None)
+    sampled.where(fr.good_pixels(sampled)).createOrReplaceTempView(view_name)
     return spark.table(view_name)
 
 
@@ -273,7 +262,9 @@ def preview_first_frames(spark: SparkSession, base_dir: str, v: int = 77, n: int
                          exported: DataFrame | None = None) -> DataFrame:
     """The first ``n`` exported frames of video ``v`` below ``bound`` with their media times."""
     if exported is None:
-        exported = export_sampled_video_frames(spark, base_dir)
+        frames = read_table(spark, base_dir, "frames").where((F.col("video_id") == F.lit(v)) & (F.col("frame_id") < F.lit(bound)))
+        sampled = fr.sample_frames(frames, read_table(spark, base_dir, "videos"), 5.0)
+        exported = sampled.where(fr.good_pixels(sampled))
     return (
         exported.where((F.col("video_id") == F.lit(v)) & (F.col("frame_id") < F.lit(bound)))
         .orderBy("frame_id")

@@ -1,14 +1,10 @@
-"""Session-level helpers: where jobs write, and bounded broadcasts."""
+"""Session-level helpers: where jobs write."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest dimension table (rows) that a job will broadcast after checking its size.
-BROADCAST_ROW_LIMIT = 2_000_000
+from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,14 +32,3 @@ def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     return f"{base}/framewise/{job}/{run_id or uuid.uuid4().hex}"
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, known_rows: int | None = None) -> DataFrame:
-    """Hint ``df`` for a broadcast join only after checking it holds at most ``max_rows``.
-
-    Beyond the limit the frame is returned unhinted, so Spark plans a shuffle join
-    (and adaptive execution may still pick a broadcast from runtime sizes).
-    ``known_rows`` skips the counting job when the size is already known.
-    """
-    rows = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df

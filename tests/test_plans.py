@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
-from framewise.plans import annotations, detections, serving, video
+from framewise.models import serving as sv
+from framewise.plans import annotations, detections, pixels, serving, video
 
 
 def _plan(df) -> str:
@@ -20,14 +21,20 @@ def test_native_jobs_have_no_python_nodes(spark, sf0001):
 
 
 def test_filtering_on_a_prediction_scores_once(spark, sf0001):
-    scored = serving.score_pretrained_detector(spark, sf0001)
-    filtered = scored.where(F.size("pred.boxes") > 0).where(F.col("video_id") == 77)
+    scored = serving.score_frames(spark, sf0001, sv.ModelSpec("none", "", "features", "struct<shares:array<double>>", serving.PRE, None))
+    filtered = scored.where(F.size("pred.shares") > 0).where(F.col("video_id") == 77)
     plan = _plan(filtered)
     assert plan.count("ArrowEvalPython") == 1
     # The key filter still reaches the scan below the model.
     assert "EqualTo(video_id,77)" in plan.split("ArrowEvalPython")[-1]
 
 
+def test_pixels_stay_where_they_are_read(spark, sf0001):
+    for df in (pixels.images_to_tensors(spark, sf0001), video.frames_to_images(spark, sf0001), video.sample_frames_at_rate(spark, sf0001)):
+        moved = [x for x in _plan(df).split("Exchange hashpartitioning")[1:] if "image_data" in x]
+        assert not moved
+
+
 def test_raw_scan_is_pruned_and_filtered(spark, sf0001):
     spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     try:

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from framewise.functions.media import image_from_frame
@@ -16,22 +17,47 @@ def _frames(spark):
     return df.select("frame_id", image_from_frame(F.col("image_data"), F.col("width"), F.col("height")).alias("image"))
 
 
-def test_colour_region_detector_finds_painted_boxes(spark):
-    spec = sv.ModelSpec("t", f"python:{sv.DEFAULT_MODEL}", "python")
-    got = {r.frame_id: r.pred for r in _frames(spark).select("frame_id", sv.predict(spec, F.col("image")).alias("pred")).collect()}
-    assert got[0].boxes == [[30, 10, 50, 20]] and got[0].label_ids == [0] and got[0].scores == [1.0]
-    assert got[1].boxes == [[5, 0, 9, 48]] and got[1].label_ids == [2]
-    assert got[2].boxes is None
+def _brightness(options):
+    return lambda tensors: [{"mean": float(t["shares"].max())} for t in tensors]
 
 
 def test_batch_size_and_partitioning_do_not_change_results(spark):
-    frames = _frames(spark)
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     outs = []
     for size, parts in ((1, 1), (2, 3), (64, 2)):
-        spec = sv.ModelSpec("t", f"python:{sv.DEFAULT_MODEL}", "python", options={"batch_size": str(size)})
-        outs.append(frames.repartition(parts).select("frame_id", sv.predict(spec, F.col("image")).alias("p"))
+        spec = sv.ModelSpec("t", f"python:{__name__}._brightness", "python", "struct<mean:double>", "hooks.pictures.colour_shares", None,
+                            options={"batch_size": str(size)})
+        outs.append(_frames(spark).repartition(parts).select("frame_id", sv.predict(spec, F.col("image")).alias("p"))
                     .orderBy("frame_id").collect())
     assert outs[0] == outs[1] == outs[2]
+    assert outs[0][0].p.mean == 1 - 200 / 3072 and outs[0][2].p.mean is None
+
+
+def test_a_model_without_a_runtime_is_an_error():
+    with pytest.raises(ValueError, match="no runtime"):
+        sv.model_factory(sv.ModelSpec("det", "weights.pt", "pytorch"))
+
+
+def test_the_fitted_classifier_is_what_scores(spark, sf001):
+    from framewise.plans import serving
+
+    catalog = serving.log_person_classifier(spark, sf001)
+    row = catalog.version_row(serving.NAME)
+    got = serving.score_frames(spark, sf001, sv.spec_from_row(row)).toPandas()
+    shares = serving.score_frames(spark, sf001, sv.ModelSpec("s", "", "features", "struct<shares:array<double>>", serving.PRE, None)).toPandas()
+    both = got.merge(shares, on=serving.FRAME_KEY)
+    assert len(both) == len(got) > 0
+    for a, b in zip(both.pred_x, both.pred_y, strict=True):
+        if b.shares is None:
+            assert a.score is None
+        else:
+            want = 1 / (1 + np.exp(-(np.dot(b.shares, row.coefficients) + row.intercept)))
+            assert abs(a.score - want) < 1e-9 and a.is_person == (want > 0.5)
+    assert got.pred.map(lambda p: p.score).nunique() > 1
 
 
 def test_spec_roundtrip_and_hooks():
