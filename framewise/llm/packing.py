@@ -125,9 +125,15 @@ def packed_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", lengt
 
     A document counts its words and one end mark; a null or empty text is an end mark only.
     """
-    placed = pack_documents(docs.select(F.col(key).alias("key"), F.col(text).alias("text"), (F.size(words(F.col(text))) + 1).alias("n")), "n", "key", lengths)
-    piece = F.array_join(F.slice(words(F.col("text")), (F.col("start") + 1).cast("int"), F.col("length").cast("int")), " ")
+    most = max(lengths)
+    counted = docs.select(F.col(key).alias("key"), words(F.col(text)).alias("words"))
+    begins = F.sequence(F.lit(0), F.size("words"), F.lit(most))
+    # Texts are cut first, so that a long one doesn't travel whole with each of its pieces.
+    cut = counted.withColumn("begin", F.explode(begins)).select(
+        "key", F.col("begin").cast("long").alias("begin"), F.least(F.size("words") + 1 - F.col("begin"), F.lit(most)).alias("n"),
+        F.array_join(F.slice("words", F.col("begin") + 1, F.lit(most)), " ").alias("text"))
+    placed = pack_documents(cut, "n", "key", lengths)
     return (
-        placed.select("sequence", "sequence_length", "length", F.struct("position", F.col("key").alias(key), "start", "length", piece.alias("text")).alias("piece"))
+        placed.select("sequence", "sequence_length", "length", F.struct("position", F.col("key").alias(key), F.col("begin").alias("start"), "length", "text").alias("piece"))
         .groupBy("sequence", "sequence_length").agg(F.sum("length").alias("used"), F.sort_array(F.collect_list("piece")).alias("pieces"))
     )

@@ -144,4 +144,9 @@ def test_packing_places_every_token_once(spark, docs, rows, empty, lengths):
     assert used.sum() / given["min"].sum() > 0.97
     texts = packing.packed_texts(docs, lengths=lengths).collect()
     assert sum(r.used for r in texts) == sum(len((t or "").encode().split()) + 1 for _, t, *_ in rows)
+    pieces = sorted((p.doc_id, p.start, p.text) for r in texts for p in r.pieces if p.doc_id is not None and p.doc_id != 3)
+    whole = defaultdict(list)
+    for d, _, t in pieces:
+        whole[d] += t.split(" ") if t else []
+    assert whole == {d: [w.decode() for w in (t or "").encode().split()] for d, t, *_ in rows if d is not None and d != 3}
     assert packing.packed_texts(empty).count() == 0
