@@ -43,6 +43,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document goes when all are packed into training sequences; a document counts its words and an end mark."""
     docs = table(spark, folder, "documents").select("doc_id", (F.size(words(F.col("text"))) + 1).alias("n_tokens"))
+    checkpoint_root(spark)
+    docs = docs.checkpoint()  # texts are read once, their sizes several times
     return packing.pack_documents(docs, "n_tokens")
 
 
