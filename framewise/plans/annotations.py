@@ -16,6 +16,8 @@ from framewise.sources.tables import read_table
 # Stored datasets and dictionaries are written as this many files.
 DATASET_FILES = 4
 
+SPLITS = ("train", "eval", "test")
+
 
 def _inputs(spark: SparkSession, base_dir: str):
     return (
@@ -98,6 +100,28 @@ def category_annotation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def split_class_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per split and category: annotations and their share, next to the split's totals, to see if splits are comparable.
+
+    Images outside the three splits count nowhere.
+    """
+    images, annotations, categories = _inputs(spark, base_dir)
+    splits = images.where(F.col("split").isin(*SPLITS)).select("image_id", "split").distinct()
+    valid = ann.classify_annotations(annotations, images, categories).where(F.col("reason").isNull())
+    placed = valid.select("image_id", "category_id").join(splits, "image_id")
+    counts = placed.groupBy("split", "category_id").agg(F.count(F.lit(1)).alias("annotations"))
+    totals = placed.groupBy("split").agg(
+        F.countDistinct("image_id").alias("split_images"), F.count(F.lit(1)).alias("split_annotations"))
+    every = categories.select(F.col("id").alias("category_id"), "name", F.explode(F.array(*[F.lit(s) for s in SPLITS])).alias("split"))
+    found = F.coalesce("annotations", F.lit(0)).cast("long")
+    return every.join(counts, ["split", "category_id"], "left").join(totals, "split", "left").select(
+        "split", "category_id", "name",
+        F.coalesce("split_images", F.lit(0)).cast("long").alias("split_images"),
+        F.coalesce("split_annotations", F.lit(0)).cast("long").alias("split_annotations"),
+        found.alias("annotations"), (found / F.col("split_annotations")).alias("share"),
+    )
+
+
 def image_references(spark: SparkSession, base_dir: str, prefix: str = ann.DEFAULT_PREFIX) -> DataFrame:
     """An image value per listed image, made from its path without reading the file."""
     images = ann.distinct_images(read_table(spark, base_dir, "images"))
