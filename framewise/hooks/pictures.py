@@ -16,8 +16,8 @@ def colour_shares(options: dict | None = None):
         picture = px.to_rgb(image["data"], image["width"], image["height"])
         if picture is None:
             return None, None
-        levels = picture.reshape(-1, 3).astype(np.int64) * LEVELS // 256
-        counts = np.bincount(levels @ np.array([LEVELS * LEVELS, LEVELS, 1]), minlength=LEVELS**3)
+        red, green, blue = np.moveaxis(picture // np.uint8(256 // LEVELS), 2, 0)
+        counts = np.bincount(((red * LEVELS + green) * LEVELS + blue).ravel(), minlength=LEVELS**3)
         return {"shares": counts / counts.sum()}, None
 
     return f

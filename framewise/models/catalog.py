@@ -5,7 +5,10 @@ Layout under the catalog root:
 - ``model_versions``: every logged version (append-only);
 - ``bindings``: which version a model binding points at (append-only; the
   newest row of a binding is current);
-- ``artifacts/<name>/<version>``: the stored parameters of a logged model.
+- ``artifacts/<name>/<version>``: the logged model itself, unless it is given another uri.
+
+A model is stored as its catalog row and, if coefficients can't state it, a SQL
+expression over ``features``. Models of images are bound as functions of an image value.
 
 Parquet appends are not transactional: one writer at a time per catalog.
 """
@@ -13,6 +16,7 @@ Parquet appends are not transactional: one writer at a time per catalog.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import re
 import uuid
 from dataclasses import dataclass, field
@@ -36,6 +40,7 @@ BINDINGS = T.StructType(
 )
 
 SUPPORTED_DEVICES = ("cpu",)
+IMAGE_FLAVORS = ("logistic", "onnx")
 
 
 class CatalogError(RuntimeError):
@@ -43,8 +48,15 @@ class CatalogError(RuntimeError):
 
 
 def function_name(binding: str) -> str:
-    """A SQL identifier for a binding (anything but letters, digits and _ becomes _)."""
-    return re.sub(r"\W", "_", binding.strip()) or "_model"
+    """A SQL identifier and folder name for exactly this name.
+
+    Plain lower-case names stay as they are. SQL ignores case and allows no spaces,
+    so any other name gets a hash of itself behind the part that can stay.
+    """
+    if re.fullmatch(r"[a-z_][a-z0-9_]*", binding):
+        return binding
+    plain = re.sub(r"[^a-z0-9]+", "_", binding.lower()).strip("_")
+    return f"m_{plain}_{hashlib.sha256(binding.encode()).hexdigest()[:12]}"
 
 
 @dataclass
@@ -55,14 +67,17 @@ class Binding:
     coefficients: list[float] | None
     intercept: float | None
     options: dict[str, str] = field(default_factory=dict)
+    expression: str | None = None
 
     @property
     def function(self) -> str:
         return function_name(self.binding)
 
     def score_sql(self, features: str = "features") -> str:
+        if self.expression is not None:
+            return self.expression if features == "features" else f"{self.function}({features})"
         if self.coefficients is None or self.intercept is None:
-            raise CatalogError(f"model {self.model_name!r} version {self.model_version} has no linear parameters")
+            raise CatalogError(f"model {self.model_name!r} version {self.model_version} has no stored parameters")
         return linear_sql(self.coefficients, self.intercept, features)
 
 
@@ -106,10 +121,14 @@ class ModelCatalog:
     def log_model(self, name: str, flavor: str, output_schema: str, uri: str | None = None,
                   pre_processing: str | None = None, post_processing: str | None = None,
                   options: dict[str, str] | None = None, coefficients: list[float] | None = None,
-                  intercept: float | None = None, run_id: str | None = None) -> int:
-        """Append a new numbered version of ``name`` (gaps are never filled) and store its artifact."""
+                  intercept: float | None = None, run_id: str | None = None, expression: str | None = None) -> int:
+        """Append a new numbered version of ``name`` (gaps are never filled) and store the model at its uri.
+
+        A uri that already holds files is an error for a model given by its parameters;
+        otherwise those files are the model, and they are left as they are.
+        """
         version = self.next_version(name)
-        uri = uri or f"registry://models/{name}/{version}"
+        uri = uri or self.artifact_path(name, version)
         row = Row(
             name=name, version=version, flavor=flavor, uri=uri, output_schema=output_schema,
             pre_processing=pre_processing, post_processing=post_processing, options=options,
@@ -119,7 +138,9 @@ class ModelCatalog:
         )
         # One row: a single file, not one file per default partition.
         df = self.spark.createDataFrame([row], MODEL_VERSIONS).coalesce(1)
-        df.write.mode("overwrite").parquet(self.artifact_path(name, version))
+        given = coefficients is not None or expression is not None
+        stored = df.withColumn("expression", F.lit(expression).cast("string"))
+        stored.write.mode("errorifexists" if given else "ignore").parquet(uri)
         df.write.mode("append").parquet(self.versions_path)
         return version
 
@@ -154,6 +175,7 @@ class ModelCatalog:
         """Point ``binding`` at a version (latest when none is given) and register its SQL function.
 
         Binding an existing name again without ``replace=True`` is an error.
+        A model with a pre-processing hook and its own runtime takes an image value, others an array of features.
         """
         previous = self.current_binding(binding)
         if previous is not None and not replace:
@@ -162,16 +184,27 @@ class ModelCatalog:
         check_options(options)
         row = self.version_row(name, version)
         b = Binding(binding, row["name"], int(row["version"]), row["coefficients"], row["intercept"], options)
-        sql = b.score_sql("features")
+        of_images = row["flavor"] in IMAGE_FLAVORS
+        if row["flavor"] == "expression":
+            b.expression = self.spark.read.parquet(row["uri"]).select("expression").first()[0]
+        sql = None if of_images else b.score_sql("features")
         seq = 0 if previous is None else int(previous["seq"]) + 1
         self.spark.createDataFrame(
             [Row(binding=binding, model_name=b.model_name, model_version=b.model_version, options=options,
                  bound_at=dt.datetime.now(dt.timezone.utc), seq=seq)],
             BINDINGS,
         ).coalesce(1).write.mode("append").parquet(self.bindings_path)
+        if of_images:
+            from framewise.models import serving
+
+            spec = serving.spec_from_row(row)
+            spec.options.update(options)
+            self.spark.udf.register(b.function, serving.image_model(spec))
+            return b
+        returns = "DOUBLE" if b.expression is None else row["output_schema"]
         self.spark.sql(
             f"CREATE OR REPLACE TEMPORARY FUNCTION {b.function}(features ARRAY<DOUBLE>) "
-            f"RETURNS DOUBLE RETURN {sql}"
+            f"RETURNS {returns} RETURN {sql}"
         )
         return b
 

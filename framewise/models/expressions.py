@@ -33,6 +33,17 @@ def nearest_centroid_sql(centroids: Sequence[tuple[int, Sequence[float]]], featu
     return f"(CASE WHEN {features_ok_sql(features, n)} THEN array_min(array({', '.join(options)})) END)"
 
 
+def softmax_sql(classes: Sequence[int], weights: Sequence[Sequence[float]], intercepts: Sequence[float],
+                features: str = "features") -> str:
+    """The class of the highest linear score, which has the highest probability too (ties to the smaller class)."""
+    n = len(weights[0])
+    scores = [
+        f"named_struct('score', {_num(b)} + {' + '.join(f'get({features}, {j}) * {_num(w)}' for j, w in enumerate(row))}, "
+        f"'neg', {-int(k)})" for k, row, b in zip(classes, weights, intercepts)
+    ]
+    return f"(CASE WHEN {features_ok_sql(features, n)} THEN -array_max(array({', '.join(scores)})).neg END)"
+
+
 def tree_sql(nodes: dict, node_id: int, features: str, num_classes: int) -> str:
     """One decision tree as nested CASE: a leaf yields its normalised class distribution.
 

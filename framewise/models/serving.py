@@ -34,7 +34,7 @@ class ModelSpec:
     pre_processing: str | None = DEFAULT_PRE
     post_processing: str | None = DEFAULT_POST
     options: dict[str, str] = field(default_factory=dict)
-    parameters: list[float] | None = None  # a linear model's coefficients, then its intercept
+    parameters: list | dict | None = None  # a linear model's coefficients, then its intercept; else values by name
 
 
 def load_spec(text: str) -> ModelSpec:
@@ -107,6 +107,24 @@ def model_factory(spec: ModelSpec):
             return lambda tensors: [1 / (1 + np.exp(-(t["shares"] @ np.array(weights) + intercept))) for t in tensors]
 
         return logistic
+    if spec.flavor == "gaussian" and spec.parameters:
+
+        def gaussian(options):
+            """Naive Bayes with normal features: the likeliest class of each row and its probability."""
+            import numpy as np
+
+            labels, means, variances, shares = (np.array(spec.parameters[k]) for k in ("labels", "means", "variances", "shares"))
+
+            def classify(rows):
+                fit = ((rows[:, None, :] - means) ** 2 / variances + np.log(variances)).sum(axis=2)
+                weight = np.log(shares) - fit / 2
+                chance = np.exp(weight - weight.max(axis=1, keepdims=True))
+                best = chance.argmax(axis=1)
+                return labels[best], chance.max(axis=1) / chance.sum(axis=1)
+
+            return lambda tensors: [classify(t) for t in tensors]
+
+        return gaussian
     if spec.flavor == "python" and spec.uri.startswith("python:"):
         return resolve(spec.uri.split(":", 1)[1])
     raise ValueError(f"no runtime for model {spec.name!r} of flavor {spec.flavor!r} at {spec.uri}")
@@ -123,14 +141,10 @@ def _identity_post(options):
 _LOADED: dict = {}
 
 
-def predict(spec: ModelSpec, image: Column) -> Column:
-    """Score an image column (``struct<width, height, data, ...>``) with ``spec``.
+def image_model(spec: ModelSpec):
+    """``spec`` as a function of an image value (``struct<width, height, data, ...>``).
 
-    Use the result as a top-level ``select`` item. It is wrapped as
-    ``explode(array(model(image)))``: a generator the optimizer will not copy
-    into a filter above it, so filtering on the prediction still runs the model
-    once, while filters on other columns still move below it. Images without
-    pixels give a result whose fields are null; results do not depend on
+    Images without pixels give a result whose fields are null; results do not depend on
     ``batch_size`` or on partitioning, as each image is scored on its own inputs.
     """
     from pyspark.sql.types import _parse_datatype_string
@@ -144,7 +158,7 @@ def predict(spec: ModelSpec, image: Column) -> Column:
         model_factory(spec),
         resolve(spec.post_processing) if spec.post_processing else _identity_post,
     )
-    key = (spec.name, spec.uri, spec.flavor, spec.pre_processing, spec.post_processing, tuple(sorted(options.items())))
+    key = repr(spec)  # with its parameters: a refitted model is another model
 
     @pandas_udf(spec.output_schema)
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -163,4 +177,15 @@ def predict(spec: ModelSpec, image: Column) -> Column:
                     out[i] = r
             yield pd.DataFrame({k: [None if v is None else v[k] for v in out] for k in fields})
 
-    return F.explode(F.array(score(image)))
+    return score
+
+
+def predict(spec: ModelSpec, image: Column) -> Column:
+    """Score an image column with ``spec``, as :func:`image_model` does.
+
+    Use the result as a top-level ``select`` item. It is wrapped as
+    ``explode(array(model(image)))``: a generator the optimizer will not copy
+    into a filter above it, so filtering on the prediction still runs the model
+    once, while filters on other columns still move below it.
+    """
+    return F.explode(F.array(image_model(spec)(image)))

@@ -15,7 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framewise.models.expressions import features_ok_sql, linear_sql, nearest_centroid_sql
+from framewise.models.expressions import features_ok_sql, linear_sql, nearest_centroid_sql, softmax_sql
 
 # Length of a usable feature vector.
 N_FEATURES = 4
@@ -86,6 +86,12 @@ class SoftmaxModel:
         )
 
 
+def softmax_scorer(model: SoftmaxModel) -> str:
+    """SQL for the class that a fitted softmax model predicts."""
+    fitted = model.spark_model
+    return softmax_sql(model.classes, fitted.coefficientMatrix.toArray().tolist(), fitted.interceptVector.toArray().tolist())
+
+
 def class_values(train: DataFrame, col: str = "klass") -> list[int]:
     """The classes present, ascending (one value per class reaches the driver)."""
     return [int(r[0]) for r in train.select(col).distinct().orderBy(col).collect()]

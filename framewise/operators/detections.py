@@ -115,22 +115,44 @@ def suppress_frames(
     threshold: float = SCORE_THRESHOLD,
     iou: float = IOU_THRESHOLD,
     cap: int = MAX_DETECTIONS,
+    key: list[str] = FRAME_KEY,
 ) -> DataFrame:
     """One row per frame holding candidates: ``kept`` is its ranked detections.
 
+    With more columns in ``key``, such as the model version, one row per frame and their values.
+
     ``checked`` comes from :func:`check_rows`. Returns ``video_id, frame_id,
     candidates`` (distinct candidates above the threshold) and ``kept``
     (``array<struct<rank, label_id, score, xmin, ymin, xmax, ymax, label>>``).
     """
     cands = checked.where(F.col("problem").isNull() & (F.col("score") > F.lit(threshold)))
-    grouped = cands.groupBy(*FRAME_KEY).agg(F.sort_array(F.collect_set(candidate_struct())).alias("_cands"))
+    grouped = cands.groupBy(*key).agg(F.sort_array(F.collect_set(candidate_struct())).alias("_cands"))
     return grouped.select(
-        *FRAME_KEY,
+        *key,
         F.size("_cands").alias("candidates"),
         F.expr(rank_sql(nms_sql("_cands", iou), cap)).alias("kept"),
     )
 
 
+def match_sql(found: str, known: str, iou: float = 0.5) -> str:
+    """Pair boxes of two lists: each of ``found``, in order, takes the free ``known`` box it overlaps most.
+
+    Boxes pair within a ``label_id`` at an overlap of at least ``iou``; ties go to the
+    lower ``id``. Both lists hold structs with ``label_id``, ``id``, ``score`` and corners.
+    Gives ``array<struct<label_id, iou, gain>>``, ``gain`` being the difference of the scores.
+    """
+    free = "filter(acc.free, k -> k.label_id = d.label_id AND k.xmin < k.xmax AND k.ymin < k.ymax)"
+    best = (f"array_max(transform({free}, k -> "
+            f"named_struct('iou', {iou_sql('k', 'd')}, 'neg', -k.id, 'gain', double(d.score) - double(k.score))))")
+    return f"""aggregate({found},
+        named_struct('free', {known}, 'pairs', CAST(array() AS ARRAY<STRUCT<label_id: INT, iou: DOUBLE, gain: DOUBLE>>)),
+        (acc, d) -> get(transform(array({best}), b -> CASE WHEN b.iou >= {float(iou)}D
+            THEN named_struct('free', filter(acc.free, k -> k.label_id <> d.label_id OR k.id <> -b.neg),
+                'pairs', concat(acc.pairs, array(named_struct('label_id', d.label_id, 'iou', b.iou, 'gain', b.gain))))
+            ELSE acc END), 0),
+        acc -> acc.pairs)"""
+
+
 def explode_kept(frames_kept: DataFrame, array_col: str = "kept") -> DataFrame:
     """One row per element of a per-frame detection array, fields flattened."""
     return frames_kept.select(*FRAME_KEY, F.explode(array_col).alias("_d")).select(*FRAME_KEY, "_d.*")

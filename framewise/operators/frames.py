@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -152,3 +152,32 @@ def segment_manifest(videos: DataFrame, frames: DataFrame) -> DataFrame:
         F.struct(F.col("uri").alias("uri")).alias("video"),
         F.coalesce(F.col("segment"), derived).alias("segment"),
     )
+
+
+def stretches(frames: DataFrame, flag: str, chunk: int = 65536) -> DataFrame:
+    """Longest runs of a video's frames, in id order, whose ``flag`` (never null) is true.
+
+    Gives ``(video_id, start_frame, end_frame, frames)`` with the end exclusive. Runs are
+    found within chunks of ``chunk`` frame ids; only each chunk's first and last run can
+    go on in another chunk, so no task sorts all frames of a long video.
+    """
+    part = F.floor(F.col("frame_id") / F.lit(chunk)).alias("_part")
+    in_part = Window.partitionBy("video_id", "_part").orderBy("frame_id")
+    turn = F.coalesce(F.col(flag) != F.lag(flag).over(in_part), F.lit(False)).cast("int")
+    runs = (
+        frames.select("video_id", "frame_id", flag, part).withColumn("_turn", turn)
+        .withColumn("_run", F.sum("_turn").over(in_part))
+        .groupBy("video_id", "_part", "_run", flag)
+        .agg(F.min("frame_id").alias("start"), F.max("frame_id").alias("last"), F.count(F.lit(1)).alias("n"))
+        .withColumn("_edge", (F.col("_run") == 0) | (F.col("_run") == F.max("_run").over(Window.partitionBy("video_id", "_part"))))
+    )
+    in_video = Window.partitionBy("video_id").orderBy("start")
+    # A chunk's last run follows another of the same chunk, which differs, so it always starts anew.
+    new = (F.col("_run") > 0) | F.coalesce(F.col(flag) != F.lag(flag).over(in_video), F.lit(True))
+    joined = (
+        runs.where("_edge").withColumn("_new", new.cast("int")).withColumn("_group", F.sum("_new").over(in_video))
+        .where(flag).groupBy("video_id", "_group").agg(F.min("start").alias("start"), F.max("last").alias("last"), F.sum("n").alias("n"))
+    )
+    inner = runs.where(~F.col("_edge") & F.col(flag))
+    cols = ["video_id", F.col("start").alias("start_frame"), (F.col("last") + 1).alias("end_frame"), F.col("n").alias("frames")]
+    return joined.select(*cols).unionByName(inner.select(*cols))

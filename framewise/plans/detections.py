@@ -182,3 +182,66 @@ def detection_funnel_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         "video_id", "raw", "repeats", "invalid", "low_score",
         (F.col("candidates") - F.col("kept")).alias("suppressed"), "kept",
     )
+
+
+def all_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw rows of every version of the detector: the current one's and those of the older ones."""
+    rows = read_table(spark, base_dir, "raw_detections").unionByName(read_table(spark, base_dir, "rescored_detections"))
+    return rows.where(F.col("model_name") == det.DEFAULT_MODEL)
+
+
+def _kept_by_version(spark: SparkSession, base_dir: str, rows: DataFrame) -> DataFrame:
+    """Each scored frame and version, with its kept detections (null when there are none) and first arrival."""
+    key = [*FRAME_KEY, "model_version"]
+    checked = det.check_rows(rows, label_dictionary(read_table(spark, base_dir, "categories")))
+    scored = rows.groupBy(*key).agg(F.min("scored_at").alias("first_scored"))
+    return scored.join(det.suppress_frames(checked, key=key), key, "left")
+
+
+def compare_detector_versions(spark: SparkSession, base_dir: str, old: int = 2, new: int = 3) -> DataFrame:
+    """Per class: detections that two versions share, and those that only one has, on frames that both scored."""
+    rows = all_versions(spark, base_dir).where(F.col("model_version").isin(old, new))
+
+    def boxes(version: int):
+        kept = F.first(F.when(F.col("model_version") == version, F.col("kept")), ignorenulls=True)
+        return F.transform(kept, lambda d: d.withField("id", d["rank"]))
+
+    frames = _kept_by_version(spark, base_dir, rows).groupBy(*FRAME_KEY).agg(
+        F.count("model_version").alias("versions"), boxes(old).alias("was"), boxes(new).alias("now"))
+    none = "filter(coalesce(was, now), d -> false)"
+    pairs = frames.where((F.col("versions") == len({old, new})) & F.coalesce("was", "now").isNotNull()).select(
+        F.expr(f"coalesce(was, {none})").alias("was"), F.expr(f"coalesce(now, {none})").alias("now"))
+    one = "'label_id', d.label_id, 'label', {0}, 'was', {1}, 'now', {2}, 'iou', {3}, 'gain', {4}"
+    null = "CAST(NULL AS DOUBLE)"
+    counted = pairs.select(F.explode(F.expr(f"""concat(
+        transform(was, d -> named_struct({one.format('d.label', 1, 0, null, null)})),
+        transform(now, d -> named_struct({one.format('d.label', 0, 1, null, null)})),
+        transform({det.match_sql('now', 'was')}, d -> named_struct({one.format('CAST(NULL AS STRING)', 0, 0, 'd.iou', 'd.gain')})))
+        """)).alias("c")).select("c.*")
+    both = F.count("iou")
+    return counted.groupBy("label_id").agg(
+        F.max("label").alias("label"), both.alias("both"), (F.sum("was") - both).alias("only_old"),
+        (F.sum("now") - both).alias("only_new"), F.avg("iou").alias("mean_iou"), F.avg("gain").alias("score_change"))
+
+
+def detector_drift_by_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per video, week and version: kept detections per scored frame and the mix of classes.
+
+    A frame counts in the week (from Monday, UTC) in which the version's first row for it arrived.
+    """
+    day = F.floor(F.unix_micros("first_scored") / F.lit(86_400_000_000)).cast("int")
+    monday = F.date_add(F.lit("1970-01-01").cast("date"), day - F.pmod(day + 3, F.lit(7)))  # day 0 was a Thursday
+    key = ["video_id", "week_start", "model_version"]
+    found = _kept_by_version(spark, base_dir, all_versions(spark, base_dir)).select(
+        "video_id", monday.alias("week_start"), "model_version",
+        F.posexplode_outer(F.transform("kept", lambda d: d["label_id"])).alias("pos", "label_id"))
+    # The first detection of a frame, or the row of a frame without any, stands for the frame.
+    per_class = found.groupBy(*key, "label_id").agg(
+        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("frames"), F.count("pos").alias("kept"))
+    weeks = per_class.groupBy(*key).agg(
+        F.sum("frames").alias("frames"), F.sum("kept").alias("kept"),
+        F.sort_array(F.collect_list(F.when(F.col("label_id").isNotNull(), F.struct("label_id", "kept")))).alias("mix"))
+    return weeks.select(
+        *key, "frames", "kept", (F.col("kept") / F.col("frames")).alias("kept_per_frame"),
+        F.transform("mix", lambda m: F.struct(m["label_id"].alias("label_id"), (m["kept"] / F.col("kept")).alias("share")))
+        .alias("class_mix"))

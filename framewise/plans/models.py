@@ -306,3 +306,30 @@ def fit_register_score_linear(spark: SparkSession, base_dir: str, name: str = DE
         f"SELECT row_id, label, {b.function}(features) AS prediction, {version} AS model_version "
         "FROM eval_feature_rows"
     )
+
+
+def fit_register_score_classifiers(spark: SparkSession, base_dir: str, catalog_dir: str | None = None,
+                                   runs_dir: str | None = None) -> DataFrame:
+    """Fit the centroid, softmax and forest classifiers, log each with its metrics, and score eval rows by name in SQL.
+
+    Each model is stored as the SQL expression that it comes down to.
+    """
+    runs_dir = runs_dir or work_dir(spark, "runs")
+    catalog = open_catalog(spark, base_dir, catalog_dir)
+    train = tr.usable(tr.split_rows(features(spark, base_dir), "train"), need_label=False)
+    rows = tr.split_rows(features(spark, base_dir), "eval")
+    forest = tr.forest_scorer(spark, tr.fit_forest(train), f"{work_dir(spark, 'models')}/forest")
+    fitted = [
+        ("centroid", "int", {"metric": "euclidean"}, f"{tr.centroid_scorer(tr.fit_centroids(train))}.klass"),
+        ("logistic", "float", {"C": "1.0"}, tr.softmax_scorer(tr.fit_softmax(train))),
+        ("forest", "int", {"max_depth": "2", "seed": "0"}, f"{forest}.prediction"),
+    ]
+    calls = []
+    for kind, returns, params, expression in fitted:
+        name, expression = f"{kind}_classifier", f"CAST({expression} AS {returns})"
+        scored = tr.usable(rows, need_label=False).select("klass", F.expr(expression).cast("int").alias("prediction"))
+        run_id = append_run(spark, runs_dir, name, params, tr.classification_metrics(scored))
+        version = catalog.log_model(name, "expression", returns, expression=expression, run_id=run_id)
+        calls.append(f"{catalog.bind(name, name, version, replace=True).function}(features) AS {kind}")
+    rows.createOrReplaceTempView("rows_to_classify")
+    return spark.sql(f"SELECT row_id, klass, {', '.join(calls)} FROM rows_to_classify")

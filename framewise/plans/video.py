@@ -275,3 +275,8 @@ def preview_first_frames(spark: SparkSession, base_dir: str, v: int = 77, n: int
             format_media_time(F.col("ts"), millis=True).alias("mm_ss_sss"),
         )
     )
+
+
+def person_segments(spark: SparkSession, base_dir: str, fps: float = 1.0) -> DataFrame:
+    """The stretches of each video's sampled frames that all show a person, as half-open segments."""
+    return fr.stretches(person_flags(spark, base_dir, fps), "is_person")

@@ -41,6 +41,14 @@ ANNOTATIONS = T.StructType(
     ]
 )
 
+IMAGE_FILES = T.StructType(
+    [
+        T.StructField("image_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 VIDEOS = T.StructType(
     [
         T.StructField("video_id", T.LongType()),
@@ -111,9 +119,11 @@ TABLES = {
     "categories": CATEGORIES,
     "images": IMAGES,
     "annotations": ANNOTATIONS,
+    "image_files": IMAGE_FILES,
     "videos": VIDEOS,
     "frames": FRAMES,
     "raw_detections": RAW_DETECTIONS,
+    "rescored_detections": RAW_DETECTIONS,
     "model_versions": MODEL_VERSIONS,
     "feature_rows": FEATURE_ROWS,
 }
