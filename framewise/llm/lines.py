@@ -10,15 +10,15 @@ from pyspark.sql import types as T
 from framewise.llm import blocks, tokens
 
 
-def remove_repeated_chunks(docs: DataFrame, text: str = "text", key: str = "doc_id", context: int = 2, mean_lines: int = 3,
+def remove_repeated_chunks(docs: DataFrame, text: str = "text", key: str = "doc_id", context: int = 2,
                            block_bytes: int = blocks.BLOCK_BYTES) -> DataFrame:
-    r"""Keep only the first copy of every chunk of lines that occurs twice or more in all texts.
+    r"""Keep only the first copy of every run of ``context`` or more lines that occurs twice or more in all texts.
 
-    A chunk ends after a line if a rolling hash over the hashes of the last ``context``
-    lines is a multiple of ``mean_lines``. Boundaries thus depend on nearby lines alone:
-    lines put in or taken out elsewhere don't move them. Only chunks with two or more
-    lines that hold a word are judged. The copy in the document with the smallest key
-    stays, there the first. Copies go only after their bytes were compared; chunks that
+    Every ``context`` successive lines of a text are judged as a chunk, so a shared run goes
+    from its first line to its last, wherever it lies. Only lines that hold a word count; empty
+    ones go with the line before them, those at a text's start with its first line. The copy in
+    the document with the smallest key stays, there the first; a later one in the same text goes
+    if it doesn't overlap the first. Copies go only after their bytes were compared; chunks that
     differ under one hash all stay.
 
     Returns the rows of ``docs`` with their kept lines joined by ``\n`` as ``text``, and
@@ -29,25 +29,14 @@ def remove_repeated_chunks(docs: DataFrame, text: str = "text", key: str = "doc_
     blocked, n = blocks.in_blocks(docs, text, key, block_bytes)
 
     def chunks(table: pa.Table):
-        """Lines as spans, and of each chunk: first line, end line, row, hash. Chunks of fewer than two lines with a word are left out."""
+        """All lines as spans, the lines with a word, and of each chunk: the first of these, row, hash."""
         data, offsets = tokens.text_bytes(table["text"])
         lines = starts, ends, first = tokens.line_spans(data, offsets)
-        hashes = tokens.hash_spans(data, starts, ends)
-        row = np.repeat(np.arange(len(first) - 1), np.diff(first))
-        rolled = np.zeros(len(hashes), np.uint64)
-        for back in range(context - 1, -1, -1):
-            there = np.append(np.zeros(back, np.uint64), hashes[: len(hashes) - back])[: len(hashes)]
-            inside = np.arange(len(hashes)) - back >= first[row]
-            rolled = rolled * np.uint64(tokens.BASE) + np.where(inside, there, 0)
-        last = tokens.mix(rolled) % np.uint64(mean_lines) == 0
-        last[first[1:] - 1] = True
-        end = np.flatnonzero(last) + 1
-        begin = np.append(0, end)[: len(end)]
         words = np.append(0, np.cumsum(~tokens.SPACE[data]))
-        full = np.append(0, np.cumsum(words[ends] > words[starts]))
-        many = full[end] - full[begin] >= 2
-        begin, end = begin[many], end[many]
-        return data, offsets, lines, begin, end, row[begin], tokens.hash_spans(data, starts[begin], ends[end - 1])
+        full = np.flatnonzero(words[ends] > words[starts])
+        bounds = np.searchsorted(full, first)
+        at, keys = tokens.windows(tokens.hash_spans(data, starts[full], ends[full]), bounds, context)
+        return data, offsets, lines, full, at, np.searchsorted(bounds, at, "right") - 1, keys
 
     def holders(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         keys = chunks(table)[-1]
@@ -56,12 +45,12 @@ def remove_repeated_chunks(docs: DataFrame, text: str = "text", key: str = "doc_
     def ask(table: pa.Table, answered: pa.Table) -> pa.Table:
         if not table.num_rows or not answered.num_rows:
             return blocks.pack(0, np.zeros(0, np.uint64), np.zeros(0, np.int64), n)
-        data, _, (starts, ends, _), begin, end, row, keys = chunks(table)
+        data, _, (starts, ends, _), full, at, row, keys = chunks(table)
         known = np.sort(blocks.unpack(answered, np.uint8)[0])
         owner = table["key"].to_numpy()[row]
         least: dict[tuple[int, bytes], int] = {}
         for i in np.flatnonzero(blocks.find(keys, known) >= 0):
-            chunk = int(keys[i]), data[starts[begin[i]] : ends[end[i] - 1]].tobytes()
+            chunk = int(keys[i]), b"\n".join(data[starts[x] : ends[x]].tobytes() for x in full[at[i] : at[i] + context])
             least[chunk] = min(least.get(chunk, blocks.NO_KEY), int(owner[i]))
         return blocks.pack(blocks.number(table), np.array([k for k, _ in least], np.uint64), np.array([*least.values()], np.int64), n,
                            texts=[b for _, b in least])
@@ -78,14 +67,21 @@ def remove_repeated_chunks(docs: DataFrame, text: str = "text", key: str = "doc_
         return blocks.replies(table, keys[same], least[blocks.find(keys[same], known)], rows[same])
 
     def remove(table: pa.Table, answered: pa.Table) -> pa.Table:
-        data, offsets, (starts, ends, first), begin, end, row, keys = chunks(table)
+        data, offsets, (starts, ends, first), full, at, row, keys = chunks(table)
         known, least = blocks.smallest(*blocks.unpack(answered)[:2])
-        at = blocks.find(keys, known)
-        again = np.ones(len(keys), bool)  # the row had this chunk before
-        again[np.unique(np.stack([keys, row.astype(np.uint64)]), axis=1, return_index=True)[1]] = False
-        gone = (at >= 0) & (again | (np.append(least, blocks.NO_KEY)[at] < table["key"].to_numpy()[row]))
-        cover = np.bincount(begin[gone], minlength=len(starts) + 1) - np.bincount(end[gone], minlength=len(starts) + 1)
-        dropped = np.cumsum(cover)[: len(starts)] > 0
+        found = blocks.find(keys, known)
+        at, row, found = at[found >= 0], row[found >= 0], found[found >= 0]
+        order = np.lexsort((at, found, row))
+        new = np.append(True, (np.diff(found[order]) != 0) | (np.diff(row[order]) != 0))[: len(order)]
+        again = np.zeros(len(at), bool)  # the row had this chunk before
+        again[order] = at[order] - at[order][np.flatnonzero(new)][np.cumsum(new) - 1] >= context
+        gone = at[again | (least[found] < table["key"].to_numpy()[row])]
+        cover = np.bincount(gone, minlength=len(full) + 1) - np.bincount(gone + context, minlength=len(full) + 1)
+        # A line goes with the last line with a word up to it, or else with its text's first one, if there is any.
+        bounds = np.searchsorted(full, first)
+        leader = np.searchsorted(full, np.arange(len(starts)), "right") - 1
+        leader = np.maximum(leader, np.repeat(np.where(np.diff(bounds) > 0, bounds[:-1], len(full)), np.diff(first)))
+        dropped = np.cumsum(cover)[leader] > 0
         return pa.table({
             "text": tokens.join_kept(data, offsets, starts, ends, first, ~dropped, b"\n"),
             "row": table["row"],

@@ -48,6 +48,28 @@ def test_repeated_lines_go_but_for_the_first(spark):
     assert all(got[d].n_lines == (texts[d] or "").count("\n") + 1 for d in texts)
 
 
+def test_exact_copies_and_short_passages_go_whole(spark):
+    passages = {n: [f"passage {n} has line {i}" for i in range(n)] for n in range(2, 7)}
+    own = lambda d: [f"document {d} alone has line {i}" for i in range(3)]
+    texts = {n: "\n".join([*own(n), *p, *own(-n)]) for n, p in passages.items()}
+    expected = dict(texts)
+    for n, p in passages.items():
+        texts[10 + n] = "\n".join([*own(10 + n), "", *p, "", *own(-10 - n)])
+        expected[10 + n] = "\n".join([*own(10 + n), "", *own(-10 - n)])
+        texts[20 + n], expected[20 + n] = texts[n], ""
+        texts[30 + n], expected[30 + n] = "\n" + "\n".join(p) + "\n\n", ""
+    texts[50] = expected[50] = "one line\n\n" + passages[4][1] + "\nanother line"  # a single shared line is no run
+    texts[51], expected[51] = "x\ny\nx\ny\nx\ny", "x\ny"
+    texts[52], expected[52] = "z\nz\nz", "z\nz\nz"
+    texts |= {60 + i: " \n" * i for i in range(20)}
+    expected |= {60 + i: " \n" * i for i in range(20)}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    for size in (300, 1 << 23):
+        got = lines.remove_repeated_chunks(docs, block_bytes=size).collect()
+        assert {r.doc_id: r.text for r in got} == expected
+        assert all(r.n_lines == texts[r.doc_id].count("\n") + 1 for r in got)
+
+
 def test_chunks_that_only_share_a_hash_stay(spark, monkeypatch):
     from framewise.llm import tokens
 
