@@ -5,6 +5,8 @@ Everything here is DataFrame expressions; texts are read where they lie and neve
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,17 +95,36 @@ def distance(point: list[Column], fit: str) -> Column:
     return sum((F.pow(x, F.lit(2.0)) for x in z), F.lit(0.0))
 
 
-def judge(measured: DataFrame, groups: tuple[str, ...] = ("lang", "source"), core: float = 0.75, steps: int = 4,
-          noise: float = 0.1, most: float = 49.0, min_words: int = 10, most_repeated: float = 0.2) -> DataFrame:
+def spread(core: float, size: int) -> float:
+    """How many times the variance of the share ``core`` nearest to its centre a normal cloud in ``size`` dimensions has."""
+    def within(far: float, a: float) -> float:
+        """The regularized lower incomplete gamma function."""
+        return sum(math.exp((a + k) * math.log(far) - far - math.lgamma(a + k + 1)) for k in range(200))
+
+    if core >= 1:
+        return 1.0
+    low, high = 1e-9, 50.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if within(middle, size / 2) < core else (low, middle)
+    return core / within(low, size / 2 + 1)
+
+
+def judge(measured: DataFrame, groups: tuple[str, ...] = ("lang", "source"), core: float = 0.5, steps: int = 4,
+          noise: float = 0.1, most: float = 49.0, min_words: int = 10, most_repeated: float = 0.2, few: int = 10) -> DataFrame:
     """Add ``base_failed`` and ``kept``: whether fixed rules reject a document, and whether it also is no outlier.
 
     Fixed rules: fewer than ``min_words`` words, or more than the share ``most_repeated`` of them
     repeated. The others are held against the robust centre and covariance of their ``groups``
     (null is a group): starting from medians, each of ``steps`` concentration steps takes mean and
     covariance of the share ``core`` of documents nearest by the last estimate, which lowers the
-    covariance's determinant. Documents at a squared Mahalanobis distance over ``most`` go. No
-    feature's deviation counts as less than ``noise``, so ordinary documents of a very even group
-    stay. A group of equal or few documents keeps them all.
+    covariance's determinant. It is then scaled up to what a normal cloud with this core has.
+    Documents at a squared Mahalanobis distance over ``most`` go. No feature's deviation counts
+    as less than ``noise``, so ordinary documents of a very even group stay.
+
+    With a core of one half, outliers are found while they are fewer than the others. A group of
+    fewer than ``few`` documents is held against the estimate for all that share its first
+    column, the language. If these are only one or two, nothing tells which is odd: they stay.
     """
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     measured = measured.drop("base_failed", "kept")
@@ -113,23 +134,32 @@ def judge(measured: DataFrame, groups: tuple[str, ...] = ("lang", "source"), cor
     pairs = [(i, j) for i in range(d) for j in range(i, d)]
     slim = measured.where(~failed).select(*[F.col(f"`{g}`").alias(n) for g, n in zip(groups, names, strict=True)],
                                           *[p.alias(f"x{i}") for i, p in enumerate(point)])
+    # Each document counts in its group and, as "wide", among all that share the first column.
+    slim = slim.withColumn("wide", F.explode(F.array(F.lit(False), F.lit(True))))
+    slim = slim.select(names[0], *[F.when(~F.col("wide"), F.col(n)).alias(n) for n in names[1:]], "wide", *[f"x{i}" for i in range(d)])
     checkpoint_root(measured.sparkSession)
     slim = slim.checkpoint()
     xs = [F.col(f"x{i}") for i in range(d)]
+    both = [*names, "wide"]
 
-    def attach(rows: DataFrame, keys: list[Column], fit: DataFrame) -> DataFrame:
-        small = fit.select(F.struct(*names).alias("own"), F.struct("*").alias("fit"))
-        return rows.join(small, F.struct(*[k.alias(n) for k, n in zip(keys, names, strict=True)]).eqNullSafe(F.col("own")), "left")
+    def attach(rows: DataFrame, keys: dict[str, Column], fit: DataFrame) -> DataFrame:
+        small = fit.select(F.struct(*keys).alias("own"), F.struct("*").alias("fit"))
+        return rows.join(small, F.struct(*[k.alias(n) for n, k in keys.items()]).eqNullSafe(F.col("own")), "left")
 
-    medians = slim.groupBy(*names).agg(*[F.percentile_approx(x, 0.5, 1000).alias(f"m{i}") for i, x in enumerate(xs)])
+    here = {n: F.col(n) for n in both}
+    medians = slim.groupBy(*both).agg(*[F.percentile_approx(x, 0.5, 1000).alias(f"m{i}") for i, x in enumerate(xs)])
     fit = whiten(medians.select("*", *[F.lit(1.0 if i == j else 0.0).alias(f"s{i}{j}") for i, j in pairs]), d, noise)
     for _ in range(steps):
-        near = attach(slim, [F.col(n) for n in names], fit).select(*names, *xs, distance(xs, "fit").alias("far")).checkpoint()
-        edge = near.groupBy(*names).agg(F.percentile_approx("far", core, 1000).alias("m0"))
-        inner = attach(near, [F.col(n) for n in names], edge).where(F.col("far") <= F.col("fit.m0"))
-        moments = inner.groupBy(*names).agg(*[F.avg(x).alias(f"m{i}") for i, x in enumerate(xs)],
-                                            *[F.covar_pop(xs[i], xs[j]).alias(f"s{i}{j}") for i, j in pairs])
+        near = attach(slim, here, fit).select(*both, *xs, distance(xs, "fit").alias("far")).checkpoint()
+        edge = near.groupBy(*both).agg(F.percentile_approx("far", core, 1000).alias("m0"), F.count("*").alias("n"))
+        inner = attach(near, here, edge).where(F.col("far") <= F.col("fit.m0"))
+        moments = inner.groupBy(*both).agg(F.max("fit.n").alias("n"), *[F.avg(x).alias(f"m{i}") for i, x in enumerate(xs)],
+                                           *[(spread(core, d) * F.covar_pop(xs[i], xs[j])).alias(f"s{i}{j}") for i, j in pairs])
         fit = whiten(moments, d, noise).checkpoint()
-    found = attach(measured, [F.col(f"`{g}`") for g in groups], fit)
-    far = F.coalesce(distance(point, "fit"), F.lit(0.0))
+    wide = fit.where("wide").select(F.struct(names[0]).alias("of"), F.struct("*").alias("all"))
+    parts = [c for c in fit.columns if c not in both]
+    fit = fit.where("not wide").join(wide, F.struct(names[0]).eqNullSafe(F.col("of"))).select(
+        *names, *[F.when(F.col("n") < few, F.col(f"all.{c}")).otherwise(F.col(c)).alias(c) for c in parts])
+    found = attach(measured, {n: F.col(f"`{g}`") for n, g in zip(names, groups, strict=True)}, fit)
+    far = F.when(F.col("fit.n") > 2, distance(point, "fit")).otherwise(0.0)
     return found.select(*[F.col(f"`{c}`") for c in measured.columns], failed.alias("base_failed"), (~failed & (far <= most)).alias("kept"))
