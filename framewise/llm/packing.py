@@ -78,7 +78,8 @@ def plan(counts: dict[int, int], lengths: tuple[int, ...] = LENGTHS, costs: dict
     return np.array(sorted(out), np.int64).reshape(-1, 6)
 
 
-def pack_documents(docs: DataFrame, size: str, key: str = "doc_id", lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
+def pack_documents(docs: DataFrame, size: str, key: str = "doc_id", lengths: tuple[int, ...] = LENGTHS,
+                   begin: str | None = None) -> DataFrame:
     """Place every document of ``size`` tokens into a sequence; see ``plan``.
 
     Adds, replacing columns of these names: ``start`` and ``length``, the part of the document;
@@ -86,13 +87,19 @@ def pack_documents(docs: DataFrame, size: str, key: str = "doc_id", lengths: tup
     of ``lengths`` is cut into pieces of that length and a rest, one row each. Rows whose
     size is null or below 1 take no place and are left out. Only the number of pieces of each
     length reaches the driver.
+
+    ``begin``: the column that says where in its document a row's part begins, if documents are
+    cut already; ``start`` counts from there. Pieces are numbered in an order in which no two
+    different ones tie, so a task that runs again gives each the same place.
     """
     most = max(lengths)
     n = F.col(size).cast("long")
+    hashed = [F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]  # others have no hash
     pieces = (
-        docs.where(n > 0).select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in PLACED]).alias("whole"), n.alias("n"), F.xxhash64(key).alias("rank"), F.col(key).alias("key"))
-        .withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(most).cast("long"))))
-        .withColumn("length", F.least(F.col("n") - F.col("start"), F.lit(most)))
+        docs.where(n > 0).select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in PLACED]).alias("whole"), n.alias("n"), F.xxhash64(key).alias("rank"), F.col(key).alias("key"),
+                              (F.col(begin) if begin else F.lit(0)).cast("long").alias("begin"), F.xxhash64(*hashed).alias("digest"))
+        .withColumn("start", F.explode(F.sequence(F.col("begin"), F.col("begin") + F.col("n") - 1, F.lit(most).cast("long"))))
+        .withColumn("length", F.least(F.col("begin") + F.col("n") - F.col("start"), F.lit(most)))
     )
     counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
     steps = plan(counts, lengths)
@@ -102,7 +109,7 @@ def pack_documents(docs: DataFrame, size: str, key: str = "doc_id", lengths: tup
     checkpoint_root(docs.sparkSession)
     sums = dealt.groupBy("length", "part").count()
     before = sums.select(F.struct("length", "part").alias("at"), (F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")).alias("before")).checkpoint()
-    order = Window.partitionBy("length", "part").orderBy("rank", "key", "start")
+    order = Window.partitionBy("length", "part").orderBy("rank", "key", "start", "digest")
     numbered = dealt.join(before, F.struct("length", "part") == F.col("at")).select(
         "whole", "start", "length", (F.row_number().over(order) - 1 + F.col("before")).alias("number"))
     keys = (steps[:, 0] << 44) + steps[:, 1]
@@ -132,7 +139,7 @@ def packed_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", lengt
     cut = counted.withColumn("begin", F.explode(begins)).select(
         "key", F.col("begin").cast("long").alias("begin"), F.least(F.size("words") + 1 - F.col("begin"), F.lit(most)).alias("n"),
         F.array_join(F.slice("words", F.col("begin") + 1, F.lit(most)), " ").alias("text"))
-    placed = pack_documents(cut, "n", "key", lengths)
+    placed = pack_documents(cut, "n", "key", lengths, "begin")
     return (
         placed.select("sequence", "sequence_length", "length", F.struct("position", F.col("key").alias(key), F.col("begin").alias("start"), "length", "text").alias("piece"))
         .groupBy("sequence", "sequence_length").agg(F.sum("length").alias("used"), F.sort_array(F.collect_list("piece")).alias("pieces"))

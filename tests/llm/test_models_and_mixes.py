@@ -150,3 +150,16 @@ def test_packing_places_every_token_once(spark, docs, rows, empty, lengths):
         whole[d] += t.split(" ") if t else []
     assert whole == {d: [w.decode() for w in (t or "").encode().split()] for d, t, *_ in rows if d is not None and d != 3}
     assert packing.packed_texts(empty).count() == 0
+
+
+def test_places_do_not_depend_on_the_order_of_rows(spark):
+    pieces = [(1, 16 * i, 16) for i in range(50)]
+    same_key = [(7, " ".join([f"w{i}"] * 15)) for i in range(50)]
+    places = []
+    for step in (1, -1):
+        cut = spark.createDataFrame(pieces[::step], "doc_id long, begin long, n long").coalesce(1)
+        found = packing.pack_documents(cut, "n", lengths=(16, 50), begin="begin").collect()
+        assert all(r.start == r.begin for r in found)
+        texts = packing.packed_texts(spark.createDataFrame(same_key[::step], "doc_id long, text string").coalesce(1), lengths=(16, 50)).collect()
+        places.append((sorted((r.start, r.sequence, r.position) for r in found), sorted((p.text, r.sequence, p.position) for r in texts for p in r.pieces)))
+    assert places[0] == places[1]
