@@ -34,8 +34,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Fill training sequences with the documents' words."""
-    return packing.packed_texts(docs)
+    """Fill training sequences with the documents' words; their numbers follow the training order."""
+    return packing.packed_texts(packing.in_spans(docs), span="span")
 
 
 STAGES = [

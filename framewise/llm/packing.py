@@ -15,6 +15,7 @@ from framewise.session import checkpoint_root
 
 LENGTHS = (2048, 4096, 8192)
 PART_ROWS = 2_000
+SPANS, SPAN_ROWS = 50, 200
 PLACED = ["start", "length", "sequence", "position", "sequence_length"]
 
 
@@ -79,7 +80,7 @@ def plan(counts: dict[int, int], lengths: tuple[int, ...] = LENGTHS, costs: dict
 
 
 def pack_documents(docs: DataFrame, size: str, key: str = "doc_id", lengths: tuple[int, ...] = LENGTHS,
-                   begin: str | None = None) -> DataFrame:
+                   begin: str | None = None, span: str | None = None) -> DataFrame:
     """Place every document of ``size`` tokens into a sequence; see ``plan``.
 
     Adds, replacing columns of these names: ``start`` and ``length``, the part of the document;
@@ -91,33 +92,46 @@ def pack_documents(docs: DataFrame, size: str, key: str = "doc_id", lengths: tup
     ``begin``: the column that says where in its document a row's part begins, if documents are
     cut already; ``start`` counts from there. Pieces are numbered in an order in which no two
     different ones tie, so a task that runs again gives each the same place.
+
+    ``span``: a column of small whole numbers. Only documents of one span share sequences, and
+    sequences are numbered span after span, so that training meets the spans in their order.
     """
     most = max(lengths)
     n = F.col(size).cast("long")
     hashed = [F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]  # others have no hash
+    spans = (F.col(span) if span else F.lit(0)).cast("int")
     pieces = (
         docs.where(n > 0).select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in PLACED]).alias("whole"), n.alias("n"), F.xxhash64(key).alias("rank"), F.col(key).alias("key"),
-                              (F.col(begin) if begin else F.lit(0)).cast("long").alias("begin"), F.xxhash64(*hashed).alias("digest"))
+                              (F.col(begin) if begin else F.lit(0)).cast("long").alias("begin"), F.xxhash64(*hashed).alias("digest"), spans.alias("span"))
         .withColumn("start", F.explode(F.sequence(F.col("begin"), F.col("begin") + F.col("n") - 1, F.lit(most).cast("long"))))
         .withColumn("length", F.least(F.col("begin") + F.col("n") - F.col("start"), F.lit(most)))
     )
-    counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
-    steps = plan(counts, lengths)
+    counts: dict[int, dict[int, int]] = {}
+    for r in pieces.groupBy("span", "length").count().collect():
+        counts.setdefault(r.span, {})[r.length] = r["count"]
+    plans, keys, opened = [np.zeros((0, 6), np.int64)], [np.zeros(0, np.int64)], 0
+    for at in sorted(counts):
+        steps = plan(counts[at], lengths)
+        steps[:, 3] += opened
+        opened = int((steps[:, 3] + steps[:, 2]).max())
+        plans.append(steps)
+        keys.append(((at * (most + 1) + steps[:, 0]) << 40) + steps[:, 1])
+    steps, keys = np.concatenate(plans), np.concatenate(keys)
     # Number the pieces of a length in parts of bounded size, so that a common length fills no task.
-    shares = numbers([1 + counts.get(x, 0) // PART_ROWS for x in range(most + 1)], "int")
+    shares = numbers([1 + max((c.get(x, 0) for c in counts.values()), default=0) // PART_ROWS for x in range(most + 1)], "int")
     dealt = pieces.withColumn("part", F.pmod(F.xxhash64("rank", "start"), F.get(shares, F.col("length").cast("int"))))
     checkpoint_root(docs.sparkSession)
-    sums = dealt.groupBy("length", "part").count()
-    before = sums.select(F.struct("length", "part").alias("at"), (F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")).alias("before")).checkpoint()
-    order = Window.partitionBy("length", "part").orderBy("rank", "key", "start", "digest")
-    numbered = dealt.join(before, F.struct("length", "part") == F.col("at")).select(
-        "whole", "start", "length", (F.row_number().over(order) - 1 + F.col("before")).alias("number"))
-    keys = (steps[:, 0] << 44) + steps[:, 1]
+    sums = dealt.groupBy("span", "length", "part").count()
+    before = sums.select(F.struct("span", "length", "part").alias("at"), (F.sum("count").over(Window.partitionBy("span", "length").orderBy("part")) - F.col("count")).alias("before")).checkpoint()
+    order = Window.partitionBy("span", "length", "part").orderBy("rank", "key", "start", "digest")
+    numbered = dealt.join(before, F.struct("span", "length", "part") == F.col("at")).select(
+        "whole", "span", "start", "length", (F.row_number().over(order) - 1 + F.col("before")).alias("number"))
 
     def place(batches):
         for batch in batches:
             length, number = batch["length"].to_numpy(), batch["number"].to_numpy()
-            at = np.searchsorted(keys, (length << 44) + number, "right") - 1
+            group = batch["span"].to_numpy().astype(np.int64) * (most + 1) + length
+            at = np.searchsorted(keys, (group << 40) + number, "right") - 1
             columns = [batch["whole"], batch["start"], batch["length"], pa.array(steps[at, 3] + number - steps[at, 1]), pa.array(steps[at, 4]), pa.array(steps[at, 5])]
             yield pa.RecordBatch.from_arrays(columns, ["whole", *PLACED])
 
@@ -127,19 +141,40 @@ def pack_documents(docs: DataFrame, size: str, key: str = "doc_id", lengths: tup
     return numbered.mapInArrow(place, schema).select("whole.*", *PLACED)
 
 
-def packed_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
+def in_spans(stored: DataFrame, most: int = SPANS, least_rows: int = SPAN_ROWS) -> DataFrame:
+    """Add ``span``: which of up to ``most`` equal stretches, in the order in which the table was written, a row lies in.
+
+    ``stored`` must be read from files that Spark wrote: their names and the rows' places in them
+    give the order back. A stretch has ``least_rows`` rows or more, so that its sequences fill well.
+    """
+    part = lambda i: F.coalesce(F.regexp_extract("_metadata.file_name", r"^part-(\d+).*-c(\d+)", i).try_cast("int"), F.lit(0))
+    counts = {(r.part, r.file): r["count"] for r in stored.groupBy(part(1).alias("part"), part(2).alias("file")).count().collect()}
+    files = 1 + max((f for _, f in counts), default=0)  # of one task
+    before, total = [], 0
+    for p in range(1 + max((p for p, _ in counts), default=0)):
+        for f in range(files):
+            before.append(total)
+            total += counts.get((p, f), 0)
+    spans = min(most, max(1, total // least_rows))
+    place = F.get(numbers(before, "bigint"), part(1) * files + part(2)) + F.col("_metadata.row_index")
+    return stored.withColumn("span", F.floor(place * spans / max(1, total)).cast("int"))
+
+
+def packed_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", lengths: tuple[int, ...] = LENGTHS,
+                 span: str | None = None) -> DataFrame:
     """One row per sequence: ``sequence``, ``sequence_length``, ``used``, and its ``pieces`` by position, each with key, start, length and text.
 
     A document counts its words and one end mark; a null or empty text is an end mark only.
+    ``span``: see ``pack_documents``.
     """
     most = max(lengths)
-    counted = docs.select(F.col(key).alias("key"), words(F.col(text)).alias("words"))
+    counted = docs.select(F.col(key).alias("key"), words(F.col(text)).alias("words"), (F.col(span) if span else F.lit(0)).alias("span"))
     begins = F.sequence(F.lit(0), F.size("words"), F.lit(most))
     # Texts are cut first, so that a long one doesn't travel whole with each of its pieces.
     cut = counted.withColumn("begin", F.explode(begins)).select(
-        "key", F.col("begin").cast("long").alias("begin"), F.least(F.size("words") + 1 - F.col("begin"), F.lit(most)).alias("n"),
+        "key", "span", F.col("begin").cast("long").alias("begin"), F.least(F.size("words") + 1 - F.col("begin"), F.lit(most)).alias("n"),
         F.array_join(F.slice("words", F.col("begin") + 1, F.lit(most)), " ").alias("text"))
-    placed = pack_documents(cut, "n", "key", lengths, "begin")
+    placed = pack_documents(cut, "n", "key", lengths, "begin", "span")
     return (
         placed.select("sequence", "sequence_length", "length", F.struct("position", F.col("key").alias(key), F.col("begin").alias("start"), "length", "text").alias("piece"))
         .groupBy("sequence", "sequence_length").agg(F.sum("length").alias("used"), F.sort_array(F.collect_list("piece")).alias("pieces"))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from framewise.llm import language_model, mixing, packing, search, token_files
 
 
@@ -163,3 +164,19 @@ def test_places_do_not_depend_on_the_order_of_rows(spark):
         texts = packing.packed_texts(spark.createDataFrame(same_key[::step], "doc_id long, text string").coalesce(1), lengths=(16, 50)).collect()
         places.append((sorted((r.start, r.sequence, r.position) for r in found), sorted((p.text, r.sequence, p.position) for r in texts for p in r.pieces)))
     assert places[0] == places[1]
+
+
+def test_sequences_follow_the_training_order(spark, scratch_dir):
+    table = spark.range(3000).select(F.col("id").alias("doc_id"), F.expr("repeat('w ', int(5 + id * 7919 % 900))").alias("text"), F.expr("concat('s', id % 3)").alias("source"))
+    mixed = mixing.mix_sources(table)
+    due = {r.doc_id: sorted(r.positions) for r in mixed.select("doc_id", "positions").collect()}
+    mixing.in_training_order(mixed, table.columns).write.option("maxRecordsPerFile", 300).parquet(f"{scratch_dir}/mixed")
+    packed = corpus_pipeline.pack(spark, spark.read.parquet(f"{scratch_dir}/mixed"), scratch_dir).orderBy("sequence").collect()
+    assert [r.sequence for r in packed] == list(range(len(packed)))
+    assert sum(r.used for r in packed) > 0.96 * sum(r.sequence_length for r in packed)
+    met = defaultdict(list)
+    for r in packed:
+        for p in r.pieces:
+            met[p.doc_id].append(r.sequence / len(packed))
+    assert {d: len(x) for d, x in met.items()} == {d: len(x) for d, x in due.items() if x}
+    assert all(abs(a - b) < 0.1 for d, x in met.items() for a, b in zip(x, due[d], strict=True))
