@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewise.llm import language_model, lines, mixing, near, packing, quality, search, secrets, substrings, token_files
+from framewise.llm import language_model, lines, mixing, near, packing, periods, quality, search, secrets, substrings, token_files
 from framewise.llm.sqltools import words
 from framewise.session import checkpoint_root, work_dir
 
@@ -88,3 +88,16 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes from each document, and at which points of training."""
     mixed = mixing.mix_sources(table(spark, folder, "documents").select("doc_id", "text", "source"), keep=["doc_id"])
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "positions")
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """Each document's runs of repeated words: their number, the longest one, and digests of all runs and of the text without repeats."""
+    found = periods.collapse_runs(docs.select("doc_id", "text"))
+    best = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("shorter"), r["start"].alias("start"), r["period"].alias("period"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    length = -F.col("best.shorter")
+    return found.withColumn("best", best).select(
+        "doc_id", "n_words", F.size("runs").cast("long").alias("n_runs"), F.col("best.start").alias("start"), length.alias("length"),
+        F.col("best.period").alias("period"), F.floor(1000 * length / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
+    )
