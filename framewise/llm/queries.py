@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewise.llm import language_model, lines, mixing, near, packing, periods, quality, search, secrets, substrings, token_files
+from framewise.llm import language_model, lines, mixing, near, packing, pages, periods, quality, search, secrets, substrings, token_files
 from framewise.llm.sqltools import words
 from framewise.session import checkpoint_root, work_dir
 
@@ -101,3 +101,8 @@ def periodic_passages(docs: DataFrame) -> DataFrame:
         F.col("best.period").alias("period"), F.floor(1000 * length / F.col("best.period")).alias("exponent_milli"),
         F.sha2(listed, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
     )
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract_text(table(spark, folder, "pages").select("page_id", "url", "html"))
