@@ -10,6 +10,7 @@ from __future__ import annotations
 import numpy as np
 
 from framewise.functions import pixels as px
+from framewise.functions.suppression import unsuppressed
 
 LONG_SIDE, STRIDE = 640, 32
 
@@ -47,13 +48,6 @@ def pre_processing(options: dict | None = None):
     return f
 
 
-def _iou(a, b) -> float:
-    iw = max(0.0, min(a[2], b[2]) - max(a[0], b[0]))
-    ih = max(0.0, min(a[3], b[3]) - max(a[1], b[1]))
-    inter = iw * ih
-    return inter / ((a[2] - a[0]) * (a[3] - a[1]) + (b[2] - b[0]) * (b[3] - b[1]) - inter)
-
-
 def post_processing(options: dict | None = None):
     """Returns ``f(outputs, metas) -> list of {boxes, scores, label_ids}`` in image pixels."""
     opts = options or {}
@@ -65,10 +59,7 @@ def post_processing(options: dict | None = None):
             cands = sorted(
                 (c for c in zip(labels, scores, boxes) if c[1] > threshold), key=lambda c: (c[0], -c[1], c[2])
             )
-            kept = []
-            for c in cands:
-                if all(k[0] != c[0] or _iou(k[2], c[2]) <= iou for k in kept):
-                    kept.append(c)
+            kept = [cands[i] for i in unsuppressed([c[2] for c in cands], iou, [c[0] for c in cands])]
             kept.sort(key=lambda c: (-c[1], c[0], c[2]))
             kept = kept[:cap]
             g, left, top, h, w = meta["gain"], meta["left"], meta["top"], meta["h"], meta["w"]

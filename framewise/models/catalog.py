@@ -40,7 +40,7 @@ BINDINGS = T.StructType(
 )
 
 SUPPORTED_DEVICES = ("cpu",)
-IMAGE_FLAVORS = ("logistic", "onnx")
+IMAGE_FLAVORS = ("logistic", "onnx", "windows")
 
 
 class CatalogError(RuntimeError):

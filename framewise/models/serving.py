@@ -10,6 +10,7 @@ image, the model per batch and post-processing per batch.
 from __future__ import annotations
 
 import importlib
+import json
 from dataclasses import dataclass, field
 from typing import Iterator
 
@@ -107,6 +108,19 @@ def model_factory(spec: ModelSpec):
             return lambda tensors: [1 / (1 + np.exp(-(t["shares"] @ np.array(weights) + intercept))) for t in tensors]
 
         return logistic
+    if spec.flavor == "windows" and spec.parameters:
+
+        def windows(options):
+            """Searches pictures for objects by the textures of windows; the shapes to look through are an option."""
+            import numpy as np
+
+            from framewise.functions.gradients import FEATURES, search
+
+            weights = np.array(spec.parameters).reshape(-1, FEATURES + 1)
+            shapes, least = np.array(json.loads(options["shapes"])).reshape(-1, 2), float(options.get("threshold", 0.5))
+            return lambda pictures: [search(p, shapes, weights, least) for p in pictures]
+
+        return windows
     if spec.flavor == "gaussian" and spec.parameters:
 
         def gaussian(options):

@@ -41,6 +41,16 @@ ANNOTATIONS = T.StructType(
     ]
 )
 
+PHOTOS = T.StructType(
+    [
+        T.StructField("photo_id", T.LongType()),
+        T.StructField("split", T.StringType()),
+        T.StructField("content", T.BinaryType()),
+        T.StructField("objects", T.ArrayType(T.StructType([
+            T.StructField("label", T.StringType()), T.StructField("bbox", T.ArrayType(T.DoubleType()))]))),
+    ]
+)
+
 IMAGE_FILES = T.StructType(
     [
         T.StructField("image_id", T.LongType()),
@@ -120,6 +130,7 @@ TABLES = {
     "images": IMAGES,
     "annotations": ANNOTATIONS,
     "image_files": IMAGE_FILES,
+    "photos": PHOTOS,
     "videos": VIDEOS,
     "frames": FRAMES,
     "raw_detections": RAW_DETECTIONS,

@@ -1,6 +1,8 @@
 """Picture files, the models fitted on them, and the comparison of detections."""
 
+import glob
 import itertools
+import os
 import struct
 import zlib
 
@@ -8,11 +10,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from framewise.functions import lettering
 from framewise.functions import pixels as px
+from framewise.models import objects
+from framewise.models import serving as sv
 from framewise.models.catalog import ModelCatalog, function_name
 from framewise.operators import detections as det
 from framewise.operators import frames as fr
-from framewise.plans import models, pictures
+from framewise.operators import pixels as pxo
+from framewise.plans import models, photos, pictures
+from framewise.sources.images import decode_files
 
 
 def _png(width, height, depth, colour, rows, palette=b""):
@@ -24,44 +31,118 @@ def _png(width, height, depth, colour, rows, palette=b""):
     return px.PNG_SIGNATURE + chunk(b"IHDR", head) + plte + chunk(b"IDAT", zlib.compress(rows)) + chunk(b"IEND", b"")
 
 
-def test_png_decoder_undoes_every_filter():
-    rng = np.random.default_rng(1)
-    img = rng.integers(0, 256, (10, 7, 3), dtype=np.uint8)
-    flat = img.reshape(10, 21).astype(int)
+def png_size(content):
+    """Width and height of a PNG file that has its end, else None."""
+    whole = content is not None and content[:8] == px.PNG_SIGNATURE and b"IEND" in content[-12:]
+    return struct.unpack(">II", content[16:24]) if whole else None
+
+
+def _filtered(img):
+    """A picture's rows as a PNG stores them, with all five filters in turn."""
+    flat = img.reshape(len(img), -1).astype(int)
     rows = b""
-    for y in range(10):
-        up = flat[y - 1] if y else np.zeros(21, int)
+    for y in range(len(img)):
+        up = flat[y - 1] if y else np.zeros(flat.shape[1], int)
         left, corner = np.r_[0, 0, 0, flat[y][:-3]], np.r_[0, 0, 0, up[:-3]]
         p = left + up - corner
         near = [np.abs(p - v) for v in (left, up, corner)]
         paeth = np.where((near[0] <= near[1]) & (near[0] <= near[2]), left, np.where(near[1] <= near[2], up, corner))
         guess = [0 * up, left, up, (left + up) // 2, paeth][y % 5]
         rows += bytes([y % 5]) + ((flat[y] - guess) % 256).astype(np.uint8).tobytes()
-    assert (px.decode_png(_png(7, 10, 8, 2, rows)) == img).all()
+    return rows
 
 
-def test_png_decoder_reads_palettes_and_greys_and_refuses_damage():
+def test_stored_files_are_decoded_whole_or_not_at_all(spark, sf01):
+    img = np.random.default_rng(1).integers(0, 256, (10, 7, 3), dtype=np.uint8)
     palette = bytes(range(9))
     two = _png(3, 2, 4, 3, bytes([0, 0x01, 0x20, 0, 0x21, 0x00]), palette)
-    assert px.decode_png(two)[:, :, 0].tolist() == [[0, 3, 6], [6, 3, 0]]
-    assert px.decode_png(_png(2, 1, 1, 0, bytes([0, 0b01000000])))[0].tolist() == [[0] * 3, [255] * 3]
-    assert px.decode_png(_png(3, 2, 4, 3, bytes([0, 0x01, 0x20]), palette)) is None  # ends after the first row
-    assert px.decode_png(_png(3, 2, 4, 3, bytes([0, 0x01, 0x90, 0, 0, 0]), palette)) is None  # no such colour
-    for broken in (None, b"", b"<html>", two[:-24], two[:30]):
-        assert px.decode_png(broken) is None
+    photos = spark.read.parquet(f"{sf01}/photos.parquet").where("hex(substring(content, 1, 2)) = 'FFD8'").limit(5).collect()
+    jpeg = next(bytes(p.content) for p in photos if p.content.endswith(b"\xff\xd9"))
+    files = {
+        1: _png(7, 10, 8, 2, _filtered(img)), 2: two, 3: _png(2, 1, 1, 0, bytes([0, 0b01000000])), 4: jpeg,
+        # Deliberately broken from here on: ends after the first row, cut off, not a picture, nothing.
+        10: _png(3, 2, 4, 3, bytes([0, 0x01, 0x20]), palette), 11: two[:-24], 12: two[:30], 13: jpeg[:len(jpeg) // 2], 14: b"<html>", 15: b"", 16: None,
+    }
+    got = {r.id: r for r in decode_files(spark.createDataFrame([*files.items()], "id long, content binary"), "id").collect()}
+    assert set(got) == {1, 2, 3, 4}
+    pixels = {i: np.frombuffer(r.data, np.uint8).reshape(r.height, r.width, 3) for i, r in got.items()}
+    assert (pixels[1] == img).all() and pixels[2][:, :, 0].tolist() == [[0, 3, 6], [6, 3, 0]]
+    assert pixels[3][0].tolist() == [[0] * 3, [255] * 3]
+    assert pixels[4].min() < 100 < pixels[4].max()
+    assert decode_files(spark.createDataFrame([], "id long, content binary"), "id").count() == 0
+
+
+def test_names_are_painted_above_their_boxes(spark):
+    schema = "data binary, width int, height int, boxes array<array<double>>, captions array<struct<text:string,x:double,y:double>>"
+    blank = np.zeros((40, 60, 3), np.uint8)
+    rows = [(blank.tobytes(), 60, 40, [[5.0, 20.0, 50.0, 38.0]], [("Ärm 1", 10.0, 10.0)]), (blank.tobytes(), 60, 40, None, [("edge", 50.0, -5.0), (None, 1.0, 1.0)]), (None, 1, 1, [], [])]
+    df = spark.createDataFrame(rows, schema)
+    one, two, none = (r[0] for r in df.select(pxo.draw_labelled_boxes(*df.columns)).collect())
+    one, two = (np.frombuffer(x, np.uint8).reshape(40, 60, 3) for x in (one, two))
+    red = (one == lettering.RED).all(axis=2)
+    assert (red[10:17, 10:40] == lettering.stencil("ARM 1")).all() and red.sum() == lettering.stencil("ARM 1").sum() > 30
+    assert (one[20, 5:50] == px.OUTLINE).all()
+    assert ((two == lettering.RED).all(axis=2)[:7, 50:] == lettering.stencil("EDGE")[:, :10]).all() and none is None
+
+
+def _textured(draw, stripes: bool, size: int = 64):
+    """A made-up photo: smooth colours and noise, and on it a striped square or a shaded disc of any colour."""
+    y, x = np.mgrid[:size, :size]
+    img = 100 + 60 * np.sin(x[..., None] / 40 + draw.uniform(0, 6, 3)) + draw.normal(0, 6, (size, size, 3))
+    side = int(draw.integers(20, 30))
+    left, top = draw.integers(0, size - side, 2)
+    colour, dx, dy = draw.uniform(60, 255, 3), x - left, y - top
+    if stripes:
+        spot, light = (dx >= 0) & (dx < side) & (dy >= 0) & (dy < side), np.where(dx // 3 % 2, 1.0, 0.3)
+    else:
+        far = np.hypot(dx - side / 2 + 0.5, dy - side / 2 + 0.5) / (side / 2)
+        spot, light = far < 1, 0.2 + 0.8 * (np.cos(far * 12) > 0)
+    img[spot] = (colour * light[..., None])[spot]
+    return np.clip(img, 0, 255).astype(np.uint8), ("stripes" if stripes else "disc", float(left), float(top), float(left + side), float(top + side))
+
+
+def test_detector_finds_textured_objects_in_new_pictures(spark):
+    draw = np.random.default_rng(3)
+    made = [_textured(draw, bool(i % 2)) for i in range(90)]
+    empty = draw.integers(90, 110, (64, 64, 3), dtype=np.uint8)
+    rows = [(i, 64, 64, img.tobytes(), [known]) for i, (img, known) in enumerate(made)] + [(100, 64, 64, empty.tobytes(), [])]
+    df = spark.createDataFrame(rows, f"id int, width int, height int, data binary, objects {objects.OBJECTS_DDL}").repartition(4).cache()
+    fitted = objects.fit_detector(df.where("id < 60 or id = 100"))
+    assert fitted.labels == ["disc", "stripes"]
+    spec = sv.ModelSpec("t", "", "windows", objects.DETECTIONS_DDL, "hooks.objects.rgb_picture", "hooks.objects.best_windows", fitted.options, fitted.weights.ravel().tolist())
+    got = df.where("id >= 60").select("id", "objects", sv.predict(spec, F.struct("width", "height", "data"))).toDF("id", "objects", "found").collect()
+    right = found = 0
+    for r in got:
+        found += len(r.found.boxes)
+        right += sum(r.objects[0].label == label and _iou(r.objects[0][1:], b) >= 0.5 for b, label in zip(r.found.boxes, r.found.labels, strict=True))
+    assert len(got) == 31 and right >= 27 and found <= right + 3
+    nothing = objects.fit_detector(df.where("id = 100"))
+    assert nothing.labels == [] and nothing.weights.shape[0] == 1
+
+
+def test_photo_annotations_are_proposed_logged_and_drawn(spark, sf0001, scratch_dir):
+    catalog = ModelCatalog.create(spark, f"{scratch_dir}/catalog")
+    got = photos.propose_photo_annotations(spark, sf0001, catalog.root, f"{scratch_dir}/out").toPandas().set_index("photo_id")
+    stored = spark.read.parquet(f"{sf0001}/photos.parquet").toPandas().set_index("photo_id")
+    assert set(got.index) == set(stored.index) and len(got) == len(stored)
+    assert got.proposals.isna().sum() < 5 and set(got.index[got.proposals.isna()]) >= set(stored.index[stored.content.isna()])
+    row = catalog.version_row("photo_detector")
+    assert row.version == 1 and spark.read.parquet(row.uri).first().coefficients == row.coefficients
+    drawn = {int(os.path.basename(f)[:-4]) for f in glob.glob(f"{scratch_dir}/out/drawn/*.png")}
+    assert drawn == {i for i, p in got.proposals.items() if p is not None and len(p)} and drawn
 
 
 def test_every_listed_image_gets_a_status(spark, odd):
     got = pictures.check_image_files(spark, odd).toPandas().set_index("image_id")
     listed = spark.read.parquet(f"{odd}/images.parquet").toPandas().drop_duplicates("image_id")
     files = spark.read.parquet(f"{odd}/image_files.parquet").toPandas().set_index("image_id").content
+    sizes = {i: png_size(c) for i, c in files.items()}
     assert len(got) == len(listed) == len(set(got.index))
     for i, w, h in zip(listed.image_id, listed.width, listed.height):
-        img = px.decode_png(files[i]) if i in files.index else None
-        if img is None:
-            want = "unreadable" if i in files.index else "missing"
+        if sizes.get(i) is None:
+            want = "unreadable" if i in sizes else "missing"
         else:
-            want = "wrong_size" if (w == w and w != img.shape[1]) or (h == h and h != img.shape[0]) else "ok"
+            want = "wrong_size" if (w == w and w != sizes[i][0]) or (h == h and h != sizes[i][1]) else "ok"
         assert got.status[i] == want
 
 
