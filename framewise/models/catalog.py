@@ -2,7 +2,7 @@
 
 Layout under the catalog root:
 
-- ``model_versions``: every logged version (append-only);
+- ``model_versions``: every logged version (append-only), each in a folder of its own;
 - ``bindings``: which version a model binding points at (append-only; the
   newest row of a binding is current);
 - ``artifacts/<name>/<version>``: the logged model itself, unless it is given another uri.
@@ -10,7 +10,8 @@ Layout under the catalog root:
 A model is stored as its catalog row and, if coefficients can't state it, a SQL
 expression over ``features``. Models of images are bound as functions of an image value.
 
-Parquet appends are not transactional: one writer at a time per catalog.
+A writer claims a version number by creating a file under ``claims/<name>`` that must not exist yet,
+so writers at the same time get different numbers.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import types as T
 
 from framewise.models.expressions import linear_sql
 from framewise.schemas import MODEL_VERSIONS
+from framewise.sources.fs import create_new
 
 BINDINGS = T.StructType(
     [
@@ -108,7 +110,7 @@ class ModelCatalog:
         return cat
 
     def versions(self) -> DataFrame:
-        return self.spark.read.schema(MODEL_VERSIONS).parquet(self.versions_path)
+        return self.spark.read.schema(MODEL_VERSIONS).option("recursiveFileLookup", True).parquet(self.versions_path)
 
     def bindings(self) -> DataFrame:
         return self.spark.read.schema(BINDINGS).parquet(self.bindings_path)
@@ -128,6 +130,8 @@ class ModelCatalog:
         otherwise those files are the model, and they are left as they are.
         """
         version = self.next_version(name)
+        while not create_new(self.spark, f"{self.root}/claims/{function_name(name)}/{version}"):
+            version += 1
         uri = uri or self.artifact_path(name, version)
         row = Row(
             name=name, version=version, flavor=flavor, uri=uri, output_schema=output_schema,
@@ -141,7 +145,7 @@ class ModelCatalog:
         given = coefficients is not None or expression is not None
         stored = df.withColumn("expression", F.lit(expression).cast("string"))
         stored.write.mode("errorifexists" if given else "ignore").parquet(uri)
-        df.write.mode("append").parquet(self.versions_path)
+        df.write.parquet(f"{self.versions_path}/{function_name(name)}/{version}")  # a folder of its own: writers don't meet
         return version
 
     # -- listing -----------------------------------------------------------------

@@ -1,19 +1,23 @@
 """COCO annotation exports: read them into tables, and write tables as COCO shards.
 
 A COCO export is one JSON document holding ``images``, ``annotations`` and
-``categories`` arrays. Spark reads each document whole, so a single huge export
-is read by one task; exports written here are therefore sharded into documents
-of bounded size (images by image id, annotations by annotation id, the
-vocabulary on its own). Reading unions the arrays of every document under a
-folder, so the pieces need not sit together.
+``categories`` arrays. A single file, pretty-printed or not, is read in parallel:
+it is split where one entry ends and the next begins. Documents under a folder
+are read whole, each by one task, and their arrays united; exports written here are
+therefore sharded into documents of bounded size (images by image id,
+annotations by annotation id, the vocabulary on its own).
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from framewise.sources.fs import arrow_fs
+
 COCO = T.StructType(
     [
         T.StructField("images", T.ArrayType(T.StructType([
@@ -33,13 +37,42 @@ COCO = T.StructType(
 )
 
 
+# What stands between two entries is looked for in so many bytes from the start.
+HEAD_BYTES = 1 << 20
+# The end of an array of entries, and the name and start of one.
+ARRAY_EDGES = r'\}\s*\]|"\w+"\s*:\s*\[\s*\{'
+
+
+def _entries(spark: SparkSession, path: str) -> DataFrame | None:
+    """All entries of the arrays in one file, with the fields of every kind; None if it has no two entries to split between."""
+    fs, name = arrow_fs(path)
+    if fs.get_file_info(name).type.name != "File":
+        return None
+    with fs.open_input_stream(name) as f:
+        between = re.search(rb"\}\s*,\s*\{", f.read(HEAD_BYTES))
+    if between is None:
+        return None
+    fields = T.StructType([*{f.name: f for array in COCO for f in array.dataType.elementType}.values(), T.StructField("url", T.StringType())])
+    pieces = spark.read.option("lineSep", between.group().decode()).text(path).select(F.explode(F.split("value", ARRAY_EDGES)).alias("entry"))
+    entry = F.from_json(F.concat(F.lit("{"), "entry", F.lit("}")), fields)
+    return pieces.select(entry.alias("e")).select("e.*").where("id is not null")
+
+
 def read_coco(spark: SparkSession, path: str, multi_line: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(images, annotations, categories)`` from the COCO documents under ``path``.
+    """``(images, annotations, categories)`` from the COCO documents under ``path``, a folder or a file.
 
     Box values that mix integers and decimals are read as doubles by the
     declared schema. ``multi_line=False`` reads one document per line, which
     lets Spark split large files.
     """
+    entries = _entries(spark, path) if multi_line else None
+    if entries is not None:
+        licences = F.col("url").isNotNull()  # they have a name, too
+        return (
+            entries.where("image_id is null and file_name is not null").select(F.col("id").alias("image_id"), "file_name", "width", "height"),
+            entries.where("image_id is not null").select(F.col("id").alias("ann_id"), "image_id", "category_id", "bbox", "iscrowd", "area"),
+            entries.where(F.expr("image_id is null and file_name is null and name is not null") & ~licences).select("id", "name", "supercategory").dropDuplicates(["id"]),
+        )
     docs = (spark.read.schema(COCO).option("multiLine", multi_line).option("recursiveFileLookup", True)
             .json(path))
     images = docs.select(F.inline("images")).select(F.col("id").alias("image_id"), "file_name", "width", "height")

@@ -16,3 +16,25 @@ def arrow_fs(path: str):
     if "://" in path:
         return pafs.FileSystem.from_uri(path)
     return pafs.LocalFileSystem(), path
+
+
+def create_new(spark, path: str) -> bool:
+    """Create the empty file ``path`` unless it exists; of several callers at once, one gets True."""
+    from pyarrow.fs import LocalFileSystem
+
+    fs, name = arrow_fs(path)
+    fs.create_dir(name.rsplit("/", 1)[0], recursive=True)
+    try:
+        if isinstance(fs, LocalFileSystem):
+            open(name, "x").close()
+        else:  # Hadoop's file systems refuse to create a file that exists
+            jvm = spark.sparkContext._jvm
+            target = jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target, False).close()
+    except FileExistsError:
+        return False
+    except Exception as error:
+        if "FileAlreadyExists" in str(error):
+            return False
+        raise
+    return True

@@ -166,3 +166,15 @@ def test_fit_random_forest_scores_through_sql(spark, sf001):
     got = plans.fit_random_forest(spark, sf001, trees=10)
     assert got.count() > 0 and got.where("prediction IS NULL").count() == 0
     assert spark.sql("SELECT forest_classifier(array(0D, 0D, 0D, 0D)).prediction AS p").first().p is not None
+
+
+def test_writers_at_the_same_time_get_different_versions(spark, scratch_dir):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from framewise.models.catalog import ModelCatalog
+
+    catalog = ModelCatalog.create(spark, f"{scratch_dir}/catalog")
+    with ThreadPoolExecutor(6) as pool:
+        numbers = list(pool.map(lambda i: catalog.log_model("m", "tabular", "double", coefficients=[float(i)], intercept=0.0), range(6)))
+    assert sorted(numbers) == [1, 2, 3, 4, 5, 6]
+    assert {r.version: r.coefficients[0] for r in catalog.versions().collect()} == {v: float(i) for i, v in enumerate(numbers)}
