@@ -51,11 +51,11 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         F.length(F.array_join(w, "")).alias("word_chars"),
         repeated_words(w).alias("n_repeat_words"),
     ))
-    own = [F.col(f"`{c}`") for c in docs.columns if c not in STATISTICS]
-    found = docs.select(*own, counts.alias("_counts"), F.regexp_count(whole, F.lit(SYMBOLS)).alias("n_symbols"),
+    own = [c for c in docs.columns if c not in STATISTICS]
+    found = docs.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"), counts.alias("counts"), F.regexp_count(whole, F.lit(SYMBOLS)).alias("n_symbols"),
                         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"))
-    of = {c: F.col(f"_counts.{c}") if c in ("n_words", "word_chars", "n_repeat_words") else F.col(c) for c in STATISTICS}
-    return found.select(*own, *[of[c].cast("long").alias(c) for c in STATISTICS])
+    of = {c: F.col(f"counts.{c}") if c in ("n_words", "word_chars", "n_repeat_words") else F.col(c) for c in STATISTICS}
+    return found.select(*[F.col(f"row.`{c}`") for c in own], *[of[c].cast("long").alias(c) for c in STATISTICS])
 
 
 def features() -> list[Column]:
@@ -122,9 +122,10 @@ def judge(measured: DataFrame, groups: tuple[str, ...] = ("lang", "source"), cor
     Documents at a squared Mahalanobis distance over ``most`` go. No feature's deviation counts
     as less than ``noise``, so ordinary documents of a very even group stay.
 
-    With a core of one half, outliers are found while they are fewer than the others. A group of
-    fewer than ``few`` documents is held against the estimate for all that share its first
-    column, the language. If these are only one or two, nothing tells which is odd: they stay.
+    With a core of one half, outliers are found while they are fewer than the others. A group's
+    estimate is averaged with that for all documents that share its first column, the language,
+    which weighs as much as ``few`` documents: small groups lean on their language, large ones
+    stand for themselves. If a language has only one or two documents, nothing tells which is odd: they stay.
     """
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     measured = measured.drop("base_failed", "kept")
@@ -155,11 +156,15 @@ def judge(measured: DataFrame, groups: tuple[str, ...] = ("lang", "source"), cor
         inner = attach(near, here, edge).where(F.col("far") <= F.col("fit.m0"))
         moments = inner.groupBy(*both).agg(F.max("fit.n").alias("n"), *[F.avg(x).alias(f"m{i}") for i, x in enumerate(xs)],
                                            *[(spread(core, d) * F.covar_pop(xs[i], xs[j])).alias(f"s{i}{j}") for i, j in pairs])
-        fit = whiten(moments, d, noise).checkpoint()
-    wide = fit.where("wide").select(F.struct(names[0]).alias("of"), F.struct("*").alias("all"))
-    parts = [c for c in fit.columns if c not in both]
-    fit = fit.where("not wide").join(wide, F.struct(names[0]).eqNullSafe(F.col("of"))).select(
-        *names, *[F.when(F.col("n") < few, F.col(f"all.{c}")).otherwise(F.col(c)).alias(c) for c in parts])
-    found = attach(measured, {n: F.col(f"`{g}`") for n, g in zip(names, groups, strict=True)}, fit)
-    far = F.when(F.col("fit.n") > 2, distance(point, "fit")).otherwise(0.0)
-    return found.select(*[F.col(f"`{c}`") for c in measured.columns], failed.alias("base_failed"), (~failed & (far <= most)).alias("kept"))
+        moments = moments.checkpoint()
+        fit = whiten(moments, d, noise)
+    wide = moments.where("wide").select(F.struct(names[0]).alias("of"), F.struct("*").alias("all"))
+    values = [c for c in moments.columns if c not in (*both, "n")]
+    mean = lambda c: ((F.col("n") * F.col(c) + few * F.col(f"all.{c}")) / (F.col("n") + few)).alias(c)
+    near = moments.where("not wide").join(wide, F.struct(names[0]).eqNullSafe(F.col("of")))
+    fit = whiten(near.select(*names, F.col("all.n").alias("n"), *[mean(c) for c in values]), d, noise)
+    rows = measured.select(F.struct("*").alias("row"), failed.alias("failed"), *[p.alias(f"x{i}") for i, p in enumerate(point)],
+                           *[F.col(f"`{g}`").alias(n) for g, n in zip(groups, names, strict=True)])
+    found = attach(rows, {n: F.col(n) for n in names}, fit)
+    far = F.when(F.col("fit.n") > 2, distance(xs, "fit")).otherwise(0.0)
+    return found.select(*[F.col(f"row.`{c}`") for c in measured.columns], F.col("failed").alias("base_failed"), (~F.col("failed") & (far <= most)).alias("kept"))

@@ -23,8 +23,8 @@ def best_matches(vectors: DataFrame, queries: Column, k: int = 5, key: str = "ve
 
     Components count as floor(``scale`` * x), so scores are exact integers; they must fit 64 bits.
     Equal scores go to the smaller key. Vectors that are null, empty, or hold a null or non-finite
-    component take no part, and only vectors of one length are compared. Rows that share a query's
-    key count as the query itself. Returns ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
+    component take no part, and only vectors of one length are compared. Of rows
+    that share a key and a length only the one with the smallest vector counts. Returns ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
     Each block of queries meets each shard of candidates in one product and sends on only the
     best ``k`` of each query, which are then merged in rounds of ``FAN_IN`` lists.
@@ -36,7 +36,11 @@ def best_matches(vectors: DataFrame, queries: Column, k: int = 5, key: str = "ve
 
     def stack(table: pa.Table) -> pa.Table:
         ids, flat = table["id"].to_numpy(), table["v"].combine_chunks()
-        matrix = flat.flatten().to_numpy().astype("<i8")
+        matrix = flat.flatten().to_numpy().astype("<i8").reshape(len(ids), -1)
+        if len(np.unique(ids)) < len(ids):  # rows that share a key meet here, as the key deals them
+            order = np.lexsort((*matrix.T[::-1], ids))
+            order = order[np.append(True, np.diff(ids[order]) != 0)]
+            ids, matrix = ids[order], matrix[order]
         return pa.table({"part": table["part"][:1], "width": table["width"][:1], "ids": pa.array([ids.astype("<i8").tobytes()], pa.binary()), "matrix": pa.array([matrix.tobytes()], pa.binary())})
 
     def stacked(some: DataFrame, n: int) -> DataFrame:

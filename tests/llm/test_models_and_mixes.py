@@ -76,7 +76,8 @@ def test_search_matches_all_products(spark, monkeypatch, shard):
     draw = np.random.default_rng(2)
     vectors = [(i, [float(x) for x in draw.integers(-2, 3, 4) / 8]) for i in range(200)]  # many ties
     odd = [(1000, None), (1050, [1.0, None, 0.0, 0.0]), (1100, [float("nan"), 0.0, 0.0, 0.0]), (1150, [float("inf"), 0.0, 0.0, 0.0]), (1200, []), (1250, [1.0])]
-    got = search.best_matches(spark.createDataFrame(vectors + odd, "vec_id long, embedding array<float>"), F.col("vec_id") % 50 == 0).collect()
+    again = [*vectors[:60], vectors[50], (100, [9.0] * 4)]  # repeated rows, and another vector of a query's key
+    got = search.best_matches(spark.createDataFrame(vectors + odd + again, "vec_id long, embedding array<float>"), F.col("vec_id") % 50 == 0).collect()
     whole = np.floor(256 * np.array([v for _, v in vectors])).astype(int)
     expected = set()
     for q in range(0, 200, 50):
