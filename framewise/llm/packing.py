@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from math import gcd
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +80,11 @@ def plan(counts: dict[int, int], lengths: tuple[int, ...] = LENGTHS, costs: dict
     return np.array(sorted(out), np.int64).reshape(-1, 6)
 
 
+def stride(n: int) -> int:
+    """A step that visits all of ``n`` places once, neighbours far apart."""
+    return next(x for x in range(max(1, round(n * 0.618)), n + 2) if gcd(x, n) == 1)
+
+
 def pack_documents(docs: DataFrame, size: str, key: str = "doc_id", lengths: tuple[int, ...] = LENGTHS,
                    begin: str | None = None, span: str | None = None) -> DataFrame:
     """Place every document of ``size`` tokens into a sequence; see ``plan``.
@@ -95,6 +101,7 @@ def pack_documents(docs: DataFrame, size: str, key: str = "doc_id", lengths: tup
 
     ``span``: a column of small whole numbers. Only documents of one span share sequences, and
     sequences are numbered span after span, so that training meets the spans in their order.
+    Within a span they are mixed: the plan begins with the longest documents.
     """
     most = max(lengths)
     n = F.col(size).cast("long")
@@ -109,14 +116,15 @@ def pack_documents(docs: DataFrame, size: str, key: str = "doc_id", lengths: tup
     counts: dict[int, dict[int, int]] = {}
     for r in pieces.groupBy("span", "length").count().collect():
         counts.setdefault(r.span, {})[r.length] = r["count"]
-    plans, keys, opened = [np.zeros((0, 6), np.int64)], [np.zeros(0, np.int64)], 0
+    plans, keys, opened = [np.zeros((0, 6), np.int64)], [np.zeros(0, np.int64)], [0]
     for at in sorted(counts):
         steps = plan(counts[at], lengths)
-        steps[:, 3] += opened
-        opened = int((steps[:, 3] + steps[:, 2]).max())
+        steps[:, 3] += opened[-1]
+        opened.append(int((steps[:, 3] + steps[:, 2]).max()))
         plans.append(steps)
         keys.append(((at * (most + 1) + steps[:, 0]) << 40) + steps[:, 1])
-    steps, keys = np.concatenate(plans), np.concatenate(keys)
+    steps, keys, opened = np.concatenate(plans), np.concatenate(keys), np.array(opened)
+    strides = np.array([stride(int(n)) for n in np.diff(opened)], np.int64)
     # Number the pieces of a length in parts of bounded size, so that a common length fills no task.
     shares = numbers([1 + max((c.get(x, 0) for c in counts.values()), default=0) // PART_ROWS for x in range(most + 1)], "int")
     dealt = pieces.withColumn("part", F.pmod(F.xxhash64("rank", "start"), F.get(shares, F.col("length").cast("int"))))
@@ -132,7 +140,10 @@ def pack_documents(docs: DataFrame, size: str, key: str = "doc_id", lengths: tup
             length, number = batch["length"].to_numpy(), batch["number"].to_numpy()
             group = batch["span"].to_numpy().astype(np.int64) * (most + 1) + length
             at = np.searchsorted(keys, (group << 40) + number, "right") - 1
-            columns = [batch["whole"], batch["start"], batch["length"], pa.array(steps[at, 3] + number - steps[at, 1]), pa.array(steps[at, 4]), pa.array(steps[at, 5])]
+            planned = steps[at, 3] + number - steps[at, 1]
+            own = np.searchsorted(opened, planned, "right") - 1
+            mixed = opened[own] + (planned - opened[own]) * strides[own] % (opened[own + 1] - opened[own])
+            columns = [batch["whole"], batch["start"], batch["length"], pa.array(mixed), pa.array(steps[at, 4]), pa.array(steps[at, 5])]
             yield pa.RecordBatch.from_arrays(columns, ["whole", *PLACED])
 
     schema = T.StructType([numbered.schema["whole"]])
