@@ -13,8 +13,10 @@ from framewise.session import work_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    return quality.judge(quality.measure(docs)).where("kept").select(*docs.columns)
+    """Drop documents that fail the quality rules. Texts are measured once and stored with their measures."""
+    path = work_dir(spark, "measured")
+    quality.measure(docs.select(F.struct("*").alias("whole"), "text", "lang", "source")).drop("text").write.parquet(path)
+    return quality.judge(spark.read.parquet(path)).where("kept").select("whole.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
