@@ -10,12 +10,28 @@ from pyspark.sql import types as T
 from framewise.llm import blocks, tokens
 
 
-def remove_repeated_chunks(docs: DataFrame, text: str = "text", key: str = "doc_id", context: int = 2,
+def boundaries(keys: np.ndarray, row: np.ndarray, spacing: int) -> np.ndarray:
+    """Which of the rolling hashes ``keys`` are the least of any ``spacing`` successive ones in their text (``row``).
+
+    The choice depends on nearby lines only, so equal passages have equal boundaries, wherever they lie.
+    """
+    chosen = np.bincount(row, minlength=1)[row] < spacing if len(row) else np.zeros(0, bool)
+    if len(keys) >= spacing:
+        least = np.lib.stride_tricks.sliding_window_view(keys, spacing).min(axis=1)
+        same = row[: len(least)] == row[spacing - 1 :]
+        for i in range(spacing):
+            chosen[i : i + len(least)] |= same & (keys[i : i + len(least)] == least)
+    return chosen
+
+
+def remove_repeated_chunks(docs: DataFrame, text: str = "text", key: str = "doc_id", context: int = 2, spacing: int = 2,
                            block_bytes: int = blocks.BLOCK_BYTES) -> DataFrame:
-    r"""Keep only the first copy of every run of ``context`` or more lines that occurs twice or more in all texts.
+    r"""Keep only the first copy of every run of ``context + spacing - 1`` or more lines that occurs twice or more in all texts.
 
-    Every ``context`` successive lines of a text are judged as a chunk, so a shared run goes
-    from its first line to its last, wherever it lies. Only lines that hold a word count; empty
+    A hash rolls over ``context`` successive lines; where it is the least of ``spacing`` neighbours, a chunk of
+    ``context`` lines begins. Chunks found twice or more are extended line by line in both
+    directions, so a shared run goes from its first line to its last. Shorter runs go if a chunk
+    lies in them in both texts; with a ``spacing`` of 1 one begins at every line. Only lines that hold a word count; empty
     ones go with the line before them, those at a text's start with its first line. The copy in
     the document with the smallest key stays, there the first; a later one in the same text goes
     if it doesn't overlap the first. Copies go only after their bytes were compared; chunks that
@@ -39,7 +55,8 @@ def remove_repeated_chunks(docs: DataFrame, text: str = "text", key: str = "doc_
         return data, offsets, lines, full, at, np.searchsorted(bounds, at, "right") - 1, keys
 
     def holders(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        keys = chunks(table)[-1]
+        *_, row, keys = chunks(table)
+        keys = keys[boundaries(keys, row, spacing)]
         return keys, np.arange(len(keys))
 
     def ask(table: pa.Table, answered: pa.Table) -> pa.Table:
@@ -49,7 +66,13 @@ def remove_repeated_chunks(docs: DataFrame, text: str = "text", key: str = "doc_
         known = np.sort(blocks.unpack(answered, np.uint8)[0])
         owner = table["key"].to_numpy()[row]
         least: dict[tuple[int, bytes], int] = {}
-        for i in np.flatnonzero(blocks.find(keys, known) >= 0):
+        shared = boundaries(keys, row, spacing) & (blocks.find(keys, known) >= 0)
+        reached = shared.copy()
+        for step in range(1, min(spacing, len(keys))):  # the next chunks of a shared run begin no further away
+            same = row[step:] == row[:-step]
+            reached[step:] |= same & shared[:-step]
+            reached[:-step] |= same & shared[step:]
+        for i in np.flatnonzero(np.isin(keys, keys[reached])):  # whatever has such a hash here is compared
             chunk = int(keys[i]), b"\n".join(data[starts[x] : ends[x]].tobytes() for x in full[at[i] : at[i] + context])
             least[chunk] = min(least.get(chunk, blocks.NO_KEY), int(owner[i]))
         return blocks.pack(blocks.number(table), np.array([k for k, _ in least], np.uint64), np.array([*least.values()], np.int64), n,

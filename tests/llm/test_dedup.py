@@ -1,7 +1,10 @@
 """Passage, line and near-duplicate removal against direct versions of their definitions."""
 
+import random
 from collections import Counter
 
+import pytest
+
 from framewise.llm import lines, near, substrings
 
 LAST = (1 << 63) - 1
@@ -48,8 +51,9 @@ def test_repeated_lines_go_but_for_the_first(spark):
     assert all(got[d].n_lines == (texts[d] or "").count("\n") + 1 for d in texts)
 
 
-def test_exact_copies_and_short_passages_go_whole(spark):
-    passages = {n: [f"passage {n} has line {i}" for i in range(n)] for n in range(2, 7)}
+@pytest.mark.parametrize("spacing", [1, 2, 4])
+def test_exact_copies_and_short_passages_go_whole(spark, spacing):
+    passages = {n: [f"passage {n} has line {i}" for i in range(n)] for n in range(spacing + 1, 9)}
     own = lambda d: [f"document {d} alone has line {i}" for i in range(3)]
     texts = {n: "\n".join([*own(n), *p, *own(-n)]) for n, p in passages.items()}
     expected = dict(texts)
@@ -58,18 +62,43 @@ def test_exact_copies_and_short_passages_go_whole(spark):
         expected[10 + n] = "\n".join([*own(10 + n), "", *own(-10 - n)])
         texts[20 + n], expected[20 + n] = texts[n], ""
         texts[30 + n], expected[30 + n] = "\n" + "\n".join(p) + "\n\n", ""
-    texts[50] = expected[50] = "one line\n\n" + passages[4][1] + "\nanother line"  # a single shared line is no run
+    texts[50] = expected[50] = "one line\n\n" + passages[6][1] + "\nanother line"  # a single shared line is no run
     texts[51], expected[51] = "x\ny\nx\ny\nx\ny", "x\ny"
     texts[52], expected[52] = "z\nz\nz", "z\nz\nz"
     texts |= {60 + i: " \n" * i for i in range(20)}
     expected |= {60 + i: " \n" * i for i in range(20)}
     docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
     for size in (300, 1 << 23):
-        got = lines.remove_repeated_chunks(docs, block_bytes=size).collect()
+        got = lines.remove_repeated_chunks(docs, spacing=spacing, block_bytes=size).collect()
         assert {r.doc_id: r.text for r in got} == expected
         assert all(r.n_lines == texts[r.doc_id].count("\n") + 1 for r in got)
 
 
+def test_shared_runs_match_a_direct_search(spark):
+    draw = random.Random(11)
+    texts = [[f"{draw.choice('abcdefghijkl')}{draw.choice('xyz')}" for _ in range(draw.randint(0, 14))] for _ in range(150)]
+    firsts: dict = {}
+    for size in (2, 3):
+        for d, t in enumerate(texts):
+            for i in range(len(t) - size + 1):
+                firsts.setdefault(tuple(t[i : i + size]), (d, i))
+
+    def left(d: int, size: int) -> list[str]:
+        """The lines of a document outside runs of ``size`` lines that came before."""
+        t, gone = texts[d], set()
+        for i in range(len(t) - size + 1):
+            first, at = firsts[tuple(t[i : i + size])]
+            if first < d or i - at >= size:
+                gone.update(range(i, i + size))
+        return [x for i, x in enumerate(t) if i not in gone]
+
+    docs = spark.createDataFrame([(d, "\n".join(t)) for d, t in enumerate(texts)], "doc_id long, text string")
+    found = {spacing: {r.doc_id: r.text.split("\n") if r.text else [] for r in lines.remove_repeated_chunks(docs, spacing=spacing, block_bytes=400).collect()} for spacing in (1, 2)}
+    assert found[1] == {d: left(d, 2) for d in range(len(texts))}
+    within = lambda few, many: all(x in iter_many for iter_many in [iter(many)] for x in few)  # in order
+    assert all(within(left(d, 2), found[2][d]) and within(found[2][d], left(d, 3)) for d in range(len(texts)) if len(set(texts[d])) == len(texts[d]))
+
+
 def test_chunks_that_only_share_a_hash_stay(spark, monkeypatch):
     from framewise.llm import tokens
 
