@@ -185,15 +185,12 @@ def packed_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", lengt
     cut = counted.withColumn("begin", F.explode(begins)).select(
         "key", "span", F.col("begin").cast("long").alias("begin"), F.least(F.size("words") + 1 - F.col("begin"), F.lit(most)).alias("n"),
         F.array_join(F.slice("words", F.col("begin") + 1, F.lit(most)), " ").alias("text"))
-    # Places are found from keys alone. Equal pieces, which only repeated documents have, are told apart by number.
-    same = ["key", "span", "begin", "n", "digest"]
-    cut = cut.withColumn("digest", F.xxhash64("text"))
-    copy = F.row_number().over(Window.partitionBy(*same).orderBy("digest"))
-    placed = pack_documents(cut.select(*same).withColumn("copy", copy), "n", "key", lengths, "begin", "span")
-    at = placed.select(F.struct(F.coalesce("key", F.lit(0)).alias("key"), F.col("key").isNull().alias("none"), *same[1:], "copy").alias("at"), "sequence", "sequence_length", "position")
-    texts = cut.withColumn("copy", copy).withColumn("own", F.struct(F.coalesce("key", F.lit(0)).alias("key"), F.col("key").isNull().alias("none"), *same[1:], "copy"))
+    # Places are found from keys alone. Equal pieces, which repeated documents have, share one stored text.
+    same = ["code", "span", "begin", "n", "digest"]
+    cut = cut.select("*", F.xxhash64("key").alias("code"), F.xxhash64("text").alias("digest"))
+    placed = pack_documents(cut.select("key", *same), "n", "key", lengths, "begin", "span").drop("key")
     return (
-        texts.join(at, F.col("own") == F.col("at"))
-        .select("sequence", "sequence_length", "n", F.struct("position", F.col("key").alias(key), F.col("begin").alias("start"), F.col("n").cast("long").alias("length"), "text").alias("piece"))
-        .groupBy("sequence", "sequence_length").agg(F.sum("n").alias("used"), F.sort_array(F.collect_list("piece")).alias("pieces"))
+        cut.dropDuplicates(same).join(placed, same)
+        .select("sequence", "sequence_length", "length", F.struct("position", F.col("key").alias(key), F.col("begin").alias("start"), "length", "text").alias("piece"))
+        .groupBy("sequence", "sequence_length").agg(F.sum("length").alias("used"), F.sort_array(F.collect_list("piece")).alias("pieces"))
     )
