@@ -9,14 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framewise.llm import lines, mixing, near, packing, quality
-from framewise.session import work_dir
+from framewise.session import checkpoint_root, work_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that fail the quality rules. Texts are measured once and stored with their measures."""
-    path = work_dir(spark, "measured")
-    quality.measure(docs.select(F.struct("*").alias("whole"), "text", "lang", "source")).drop("text").write.parquet(path)
-    return quality.judge(spark.read.parquet(path)).where("kept").select("whole.*")
+    """Drop documents that fail the quality rules.
+
+    Texts are measured once; the few rejected rows are then left out by hashes of all they hold.
+    """
+    hashed = [F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]  # others have no hash
+    row = F.struct(F.xxhash64(*hashed).alias("a"), F.xxhash64(F.lit(1), *hashed).alias("b"))
+    checkpoint_root(spark)
+    measured = quality.measure(docs.select(row.alias("whole"), "text", "lang", "source")).drop("text").checkpoint()
+    rejected = quality.judge(measured).where("not kept").select("whole").distinct()
+    return docs.join(rejected, row == F.col("whole"), "left_anti")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
