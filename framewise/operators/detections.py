@@ -163,6 +163,17 @@ def frame_sizes(frames: DataFrame) -> DataFrame:
     return frames.select(*FRAME_KEY, "width", "height").dropDuplicates(FRAME_KEY)
 
 
+def frames_around(frames: DataFrame, touched: DataFrame) -> DataFrame:
+    """The rows of ``frames`` within the stretch of each video that ``touched`` covers.
+
+    The range of videos is a literal, so the scan skips row groups; ``touched`` is read twice.
+    """
+    low, high = touched.agg(F.min("video_id"), F.max("video_id")).first()
+    stretch = touched.groupBy(F.col("video_id").alias("_video")).agg(F.min("frame_id").alias("_first"), F.max("frame_id").alias("_last"))
+    within = (F.col("video_id") == F.col("_video")) & F.col("frame_id").between(F.col("_first"), F.col("_last"))
+    return frames.where(F.col("video_id").between(low, high)).join(stretch, within, "left_semi")
+
+
 def with_input_geometry(df: DataFrame, width: str = "width", height: str = "height") -> DataFrame:
     """Add the letterbox geometry of each frame: ``_gain``, ``_pad_x`` and ``_pad_y``.
 
@@ -254,26 +265,22 @@ def funnel_per_frame(checked: DataFrame, threshold: float = SCORE_THRESHOLD, iou
                      cap: int = MAX_DETECTIONS) -> DataFrame:
     """Per frame: raw rows, distinct rows by outcome, and kept detections.
 
-    One shuffle by frame; distinct rows (equal in all columns but ``scored_at``)
-    come from ``collect_set``, which deduplicates map-side.
+    Rows equal in all columns but ``scored_at`` are repeats. One shuffle by frame serves both
+    groupings; of the rows only candidates are gathered, the others are counted.
     """
-    row = F.struct(
-        F.col("label_id"), F.col("score"), F.col("box"), F.col("label"), F.col("problem")
+    distinct = checked.repartition(*FRAME_KEY).groupBy(*FRAME_KEY, "label_id", "score", "box", "label", "problem").agg(
+        F.count(F.lit(1)).alias("times")
     )
-    grouped = checked.groupBy(*FRAME_KEY).agg(
-        F.count(F.lit(1)).alias("raw"), F.collect_set(row).alias("_rows")
-    )
-    cands = (
-        f"sort_array(transform(filter(_rows, r -> r.problem IS NULL AND r.score > {float(threshold)}F), "
-        "r -> named_struct('label_id', r.label_id, 'neg_score', -r.score, 'xmin', get(r.box, 0), "
-        "'ymin', get(r.box, 1), 'xmax', get(r.box, 2), 'ymax', get(r.box, 3), 'label', r.label)))"
+    valid, above = F.col("problem").isNull(), F.col("score") > F.lit(threshold)
+    grouped = distinct.groupBy(*FRAME_KEY).agg(
+        F.sum("times").alias("raw"),
+        F.sum(F.col("times") - 1).alias("repeats"),
+        F.count_if(~valid).alias("invalid"),
+        F.count_if(valid & ~above).alias("low_score"),
+        F.sort_array(F.collect_list(F.when(valid & above, candidate_struct()))).alias("_cands"),
     )
     return grouped.select(
-        *FRAME_KEY,
-        F.col("raw"),
-        (F.col("raw") - F.size("_rows")).alias("repeats"),
-        F.expr("size(filter(_rows, r -> r.problem IS NOT NULL))").alias("invalid"),
-        F.expr(f"size(filter(_rows, r -> r.problem IS NULL AND r.score <= {float(threshold)}F))").alias("low_score"),
-        F.expr(f"size({cands})").alias("candidates"),
-        F.expr(f"size({rank_sql(nms_sql(cands, iou), cap)})").alias("kept"),
+        *FRAME_KEY, "raw", "repeats", "invalid", "low_score",
+        F.size("_cands").alias("candidates"),
+        F.expr(f"size({rank_sql(nms_sql('_cands', iou), cap)})").alias("kept"),
     )

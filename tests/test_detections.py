@@ -133,3 +133,11 @@ def test_postprocess_stores_predictions_and_quarantine(spark, sf001, scratch_dir
     assert quarantine.count() == invalid.count()
     assert set(r.reason for r in quarantine.select("reason").distinct().collect()) <= {
         "null_score", "null_box", "box_length", "null_corner", "empty_box", "unknown_label"}
+
+
+def test_frames_around_a_batch(spark):
+    frames = spark.createDataFrame([(v, f) for v in range(4) for f in range(10)], "video_id long, frame_id long")
+    batch = spark.createDataFrame([(1, 3), (1, 5), (3, 0)], frames.schema)
+    found = {tuple(r) for r in det.frames_around(frames, batch).collect()}
+    assert found == {(1, 3), (1, 4), (1, 5), (3, 0)}
+    assert det.frames_around(frames, batch.limit(0)).count() == 0
