@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def warehouse(spark: SparkSession) -> str:
+    """The warehouse folder, which all machines of a cluster must share.
+
+    Raises ``ValueError`` on a cluster where nobody has set it: Spark then takes a folder in the
+    working directory of the driver's machine.
+    """
+    folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    unset = folder.removeprefix("file:").replace("//", "/") == f"{os.getcwd()}/spark-warehouse"
+    if unset and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"Set spark.sql.warehouse.dir to a folder that all machines share; {folder} is on this one only")
+    return folder
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -20,7 +34,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf_dir:
         spark.sparkContext.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
-    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    base = f"{warehouse(spark)}/_checkpoints"
     spark.sparkContext.setCheckpointDir(base)
     return base
 
@@ -30,5 +44,4 @@ def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
 
     Each run gets its own folder, so reruns never read what they overwrite.
     """
-    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{base}/framewise/{job}/{run_id or uuid.uuid4().hex}"
+    return f"{warehouse(spark)}/framewise/{job}/{run_id or uuid.uuid4().hex}"
