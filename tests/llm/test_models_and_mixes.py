@@ -87,6 +87,14 @@ def test_search_matches_all_products(spark, monkeypatch, shard):
     assert {tuple(r) for r in got} == expected and len(got) == len(expected)
 
 
+def test_search_broadcasts_no_vectors(spark, scratch_dir):
+    spark.range(200).select(F.col("id").alias("vec_id"), F.array(F.col("id") / 200, F.lit(0.5)).alias("embedding")).write.parquet(f"{scratch_dir}/vectors")
+    found = search.best_matches(spark.read.parquet(f"{scratch_dir}/vectors"), F.col("vec_id") % 50 == 0)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert found.where("query_id = 50 and rank = 1").first().vec_id == 199
+
+
 def test_stored_tokens_come_back(spark, docs, scratch_dir):
     from tokenizers import Tokenizer
 
