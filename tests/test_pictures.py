@@ -72,6 +72,12 @@ def test_stored_files_are_decoded_whole_or_not_at_all(spark, sf01):
     assert decode_files(spark.createDataFrame([], "id long, content binary"), "id").count() == 0
 
 
+def test_colour_shares_are_stored_in_few_files(spark, sf0001, scratch_dir, monkeypatch):
+    monkeypatch.setattr(pictures, "work_dir", lambda _, job: f"{scratch_dir}/{job}")
+    pictures.log_person_model(spark, sf0001)
+    assert len(glob.glob(f"{scratch_dir}/colour_shares/part-*")) == 1
+
+
 def test_names_are_painted_above_their_boxes(spark):
     schema = "data binary, width int, height int, boxes array<array<double>>, captions array<struct<text:string,x:double,y:double>>"
     blank = np.zeros((40, 60, 3), np.uint8)
