@@ -19,7 +19,7 @@ from framewise.operators import detections as det
 from framewise.operators import frames as fr
 from framewise.operators import pixels as pxo
 from framewise.plans import models, photos, pictures
-from framewise.sources.images import decode_files
+from framewise.sources.images import decode_files, read_image_folder
 
 
 def _png(width, height, depth, colour, rows, palette=b""):
@@ -72,6 +72,29 @@ def test_stored_files_are_decoded_whole_or_not_at_all(spark, sf01):
     assert decode_files(spark.createDataFrame([], "id long, content binary"), "id").count() == 0
 
 
+def test_palette_pictures_are_read_without_files_of_their_own(spark, scratch_dir):
+    """Each picture as a file of its own takes minutes for some ten thousand pictures."""
+    draw, files, want = np.random.default_rng(2), [], {}
+    for i, depth in enumerate((1, 2, 4, 8)):
+        colours = draw.integers(0, 256, (2**depth, 3), dtype=np.uint8)
+        places = draw.integers(0, 2**depth, (6, 11), dtype=np.uint8)
+        bits = np.unpackbits(places[:, :, None], axis=2)[:, :, 8 - depth:].reshape(6, -1)
+        packed = np.packbits(bits, axis=1).astype(int)
+        left, above = np.diff(packed, axis=1, prepend=0), np.diff(packed, axis=0, prepend=0)
+        rows = b"".join(bytes([y % 3]) + ((packed, left, above)[y % 3][y] % 256).astype(np.uint8).tobytes() for y in range(6))
+        files.append((i, _png(11, 6, depth, 3, rows, colours.tobytes())))
+        want[i] = colours[places].tobytes()
+    table = spark.createDataFrame(files, "id long, content binary")
+    got = {r.id: r for r in decode_files(table, "id", folder=f"{scratch_dir}/few").collect()}
+    assert {i: bytes(r.data) for i, r in got.items()} == want and {(r.width, r.height) for r in got.values()} == {(11, 6)}
+    assert not [f for f in glob.glob(f"{scratch_dir}/few/**", recursive=True) if os.path.isfile(f)]
+    # Spark's image source sees the same pixels.
+    for i, content in files:
+        with open(f"{scratch_dir}/{i}.png", "wb") as f:
+            f.write(content)
+        assert bytes(read_image_folder(spark, f"{scratch_dir}/{i}.png").first().data) == want[i]
+
+
 def test_colour_shares_are_stored_in_few_files(spark, sf0001, scratch_dir, monkeypatch):
     monkeypatch.setattr(pictures, "work_dir", lambda _, job: f"{scratch_dir}/{job}")
     pictures.log_person_model(spark, sf0001)
