@@ -95,6 +95,23 @@ def test_palette_pictures_are_read_without_files_of_their_own(spark, scratch_dir
         assert bytes(read_image_folder(spark, f"{scratch_dir}/{i}.png").first().data) == want[i]
 
 
+def _striped(i):
+    """A made-up PNG file with a palette, and its pixels."""
+    colours = np.array([[i, 0, 200], [90, i, 10]], np.uint8)
+    content = _png(16, 30, 1, 3, bytes([0, 0b11110000, 0b10101010]) * 30, colours.tobytes())
+    return content, px.paint_rows(*px.palette_rows(content))
+
+
+def test_detectors_get_small_files_instead_of_pixels(spark, scratch_dir):
+    """The pixels of all pictures would fill the memory on their way to the model."""
+    content, pixels = _striped(1)
+    spark.createDataFrame([(1, "a.png", "eval")], "image_id long, file_name string, split string").write.parquet(f"{scratch_dir}/images.parquet")
+    spark.createDataFrame([(1, "a.png", content)], "image_id long, file_name string, content binary").write.parquet(f"{scratch_dir}/image_files.parquet")
+    image = pictures.stored_pictures(spark, scratch_dir, "eval").first().image
+    assert (image.width, image.height, bytes(image.data)) == (16, 30, content)
+    assert (px.to_rgb(image.data, image.width, image.height) == pixels).all()
+
+
 def test_colour_shares_are_stored_in_few_files(spark, sf0001, scratch_dir, monkeypatch):
     monkeypatch.setattr(pictures, "work_dir", lambda _, job: f"{scratch_dir}/{job}")
     pictures.log_person_model(spark, sf0001)
