@@ -112,6 +112,14 @@ def test_detectors_get_small_files_instead_of_pixels(spark, scratch_dir):
     assert (px.to_rgb(image.data, image.width, image.height) == pixels).all()
 
 
+def test_models_score_files_as_they_score_pixels(spark):
+    content, pixels = _striped(2)
+    df = spark.createDataFrame([(16, 30, content), (16, 30, pixels.tobytes())], "width int, height int, data binary")
+    shares = sv.ModelSpec("shares", "", "features", "struct<shares:array<double>>", "hooks.pictures.colour_shares", None)
+    one, two = (r.f.shares for r in df.select(sv.predict(shares, F.struct(*df.columns)).alias("f")).collect())
+    assert one == two and sum(one) == pytest.approx(1)
+
+
 def test_colour_shares_are_stored_in_few_files(spark, sf0001, scratch_dir, monkeypatch):
     monkeypatch.setattr(pictures, "work_dir", lambda _, job: f"{scratch_dir}/{job}")
     pictures.log_person_model(spark, sf0001)
