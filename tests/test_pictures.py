@@ -7,6 +7,7 @@ import struct
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,6 +121,20 @@ def test_models_score_files_as_they_score_pixels(spark):
     assert one == two and sum(one) == pytest.approx(1)
 
 
+def test_files_are_drawn_on_a_few_at_a_time():
+    """Drawn pictures are far larger than their files, so a batch of files must not become one batch of pictures."""
+    made = [_striped(i) for i in range(20)]
+    boxes, captions = [[2.0, 9.0, 14.0, 28.0]], [{"text": "a", "x": 2.0, "y": 0.0}]
+
+    def drawn(data):
+        columns = [data, [16] * 20, [30] * 20, [boxes] * 20, [captions] * 20]
+        return list(pxo.draw_labelled_boxes.func(iter([tuple(pd.Series(c) for c in columns)])))
+
+    parts = drawn([content for content, _ in made])
+    assert max(map(len, parts)) <= pxo.PICTURES_AT_ONCE and sum(map(len, parts)) == 20
+    assert [*pd.concat(parts)] == [*pd.concat(drawn([pixels.tobytes() for _, pixels in made]))]
+
+
 def test_colour_shares_are_stored_in_few_files(spark, sf0001, scratch_dir, monkeypatch):
     monkeypatch.setattr(pictures, "work_dir", lambda _, job: f"{scratch_dir}/{job}")
     pictures.log_person_model(spark, sf0001)
