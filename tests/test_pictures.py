@@ -215,6 +215,21 @@ def test_every_listed_image_gets_a_status(spark, odd):
         assert got.status[i] == want
 
 
+def test_checking_picture_files_paints_no_pixels(spark, scratch_dir):
+    """Sizes are enough; the pixels of a picture take hundreds of times the room of its file."""
+    striped, grey = _striped(3)[0], _png(2, 1, 1, 0, bytes([0, 0b01000000]))
+    listed = [(1, "a", 16, 30), (1, "a", 16, 30), (2, "b", None, 30), (3, "c", 30, 16), (4, "d", 2, 1), (5, "e", 2, None), (6, None, 1, 1), (7, "g", 1, 1), (8, "h", 1, 1)]
+    # Deliberately broken or missing from 6 on: cut off, no content, no row.
+    files = [(1, striped), (2, striped), (3, striped), (4, grey), (5, grey), (6, striped[:-24]), (7, None), (None, striped), (9, striped)]
+    spark.createDataFrame([(*r, "train") for r in listed], "image_id long, file_name string, width int, height int, split string").write.parquet(f"{scratch_dir}/images.parquet")
+    spark.createDataFrame([(i, "x", c) for i, c in files], "image_id long, file_name string, content binary").write.parquet(f"{scratch_dir}/image_files.parquet")
+    got = pictures.check_image_files(spark, scratch_dir)
+    assert "palette_pictures" not in got._jdf.queryExecution().toString()
+    assert sorted(map(tuple, got.collect())) == [
+        (1, "a", "ok", 16, 30), (2, "b", "ok", 16, 30), (3, "c", "wrong_size", 16, 30), (4, "d", "ok", 2, 1), (5, "e", "ok", 2, 1),
+        (6, None, "unreadable", None, None), (7, "g", "unreadable", None, None), (8, "h", "missing", None, None)]
+
+
 def test_person_model_learns_from_pictures(spark, sf0001):
     got = pictures.fit_register_score_image_model(spark, sf0001).toPandas()
     ok = pictures.check_image_files(spark, sf0001).where("status in ('ok', 'wrong_size')").toPandas().image_id
