@@ -113,6 +113,20 @@ def test_detectors_get_small_files_instead_of_pixels(spark, scratch_dir):
     assert (px.to_rgb(image.data, image.width, image.height) == pixels).all()
 
 
+@pytest.mark.parametrize("packed", [True, False])
+def test_pictures_are_told_apart_once(spark, scratch_dir, packed):
+    """To see whether a picture has a palette it is decompressed, which costs more than anything else about its file."""
+    striped, grey = _striped(4), _png(2, 1, 1, 0, bytes([0, 0b01000000]))
+    # Repeated rows, no key and no content count as in other tables.
+    rows = [(1, striped[0]), (1, striped[0]), (2, grey), (2, grey), (None, striped[0]), (3, None), (None, None)]
+    df = decode_files(spark.createDataFrame(rows, "id long, content binary"), "id", folder=f"{scratch_dir}/few", packed=packed)
+    assert "has_palette" not in df._jdf.queryExecution().toString()
+    small = striped[0] if packed else striped[1].tobytes()
+    got = sorted(((r.id or 0, r.width, r.height, bytes(r.data)) for r in df.collect()))
+    assert got == [(0, 16, 30, small), (1, 16, 30, small), (2, 2, 1, bytes([0] * 3 + [255] * 3))]
+    assert [os.path.basename(f) for f in glob.glob(f"{scratch_dir}/few/*/*")] == ["2"]
+
+
 def test_models_score_files_as_they_score_pixels(spark):
     content, pixels = _striped(2)
     df = spark.createDataFrame([(16, 30, content), (16, 30, pixels.tobytes())], "width int, height int, data binary")
