@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ def totals_before(links: DataFrame, *weights: str, one_task: int = ONE_TASK) ->
     ``links``: ``id`` (struct of two longs, no value twice), ``next`` (null at the end) and the weights.
     Each round tosses a coin for every element; a tail that follows a head is taken out and its weight
     added to the head's, which shortens the list by a quarter. When ``one_task`` elements are left they
-    are followed one by one, and those taken out get their totals from the elements they followed, last
+    are followed in one task, and those taken out get their totals from the elements they followed, last
     round first. An empty table gives an empty one.
     """
     checkpoint_root(links.sparkSession)
@@ -38,16 +40,19 @@ def totals_before(links: DataFrame, *weights: str, one_task: int = ONE_TASK) ->
         left, turn = left.drop("taken"), turn + 1
 
     def follow(table: pa.Table) -> pa.Table:
-        ids, following = ([x and (x["a"], x["b"]) for x in table[c].to_pylist()] for c in ("id", "next"))
-        own = list(zip(*[table[w].to_pylist() for w in weights], strict=True))
-        place, sums = {x: i for i, x in enumerate(ids)}, [None] * len(ids)
-        for at in set(place) - set(following):
-            total = (0,) * len(weights)
-            while at is not None:
-                i = place[at]
-                sums[i], total = total, tuple(map(sum, zip(total, own[i], strict=True)))
-                at = following[i]
-        return pa.table([table["id"].combine_chunks(), *[pa.array(x, pa.int64()) for x in zip(*sums, strict=True)]], ["id", *weights])
+        """Each turn of the loop doubles how many elements back the sums reach."""
+        count = len(table)  # as a place, it stands for no element
+        places = lambda c: pa.table([*[pc.struct_field(table[c], f) for f in ("a", "b")], np.arange(count)], ["a", "b", c])
+        steps = places("id").join(places("next"), ["a", "b"], join_type="inner", use_threads=False)
+        back = np.full(count + 1, count)
+        back[steps["id"]] = steps["next"]
+        sums = np.array([np.append(table[w], 0) for w in weights])[:, back]
+        for _ in range(count.bit_length()):
+            sums += sums[:, back]
+            back = back[back]
+        if len(steps) + table["next"].null_count != count or (back < count).any():
+            raise ValueError("Each element must lead to one other or be the last of its list")
+        return pa.table([table["id"].combine_chunks(), *map(pa.array, sums[:, :-1])], ["id", *weights])
 
     schema = left.select("id", *weights).schema
     sums = left.groupBy().applyInArrow(follow, schema)

@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.errors import PythonException
 
 from framewise.llm import list_ranking, prefix_tree
 
@@ -60,3 +61,11 @@ def test_totals_along_lists(spark):
     expected = {i: (sum(weight[x] for x in one[:k]), k) for one in lists for k, i in enumerate(one)}
     for one_task in (1000, 100):
         assert {r.id.a: (r.w, r.n) for r in list_ranking.totals_before(table, "w", "n", one_task=one_task).collect()} == expected
+
+
+def test_lists_without_an_end_are_refused(spark):
+    """Such input is an error of the caller's; totals along it would mean nothing."""
+    schema = "id struct<a:long,b:long>, next struct<a:long,b:long>, w long"
+    for links in ([((1, 1), (2, 2), 1), ((2, 2), (1, 1), 1)], [((1, 1), (3, 3), 1), ((2, 2), None, 1)]):
+        with pytest.raises(PythonException, match="lead to one other"):
+            list_ranking.totals_before(spark.createDataFrame(links, schema), "w").collect()
