@@ -46,7 +46,7 @@ def beginnings(turns: DataFrame) -> DataFrame:
         F.coalesce(F.col("conv_id").cast("long"), F.lit(NO_KEY)).alias("conv"), "turn", F.octet_length(text).cast("long").alias("size"),
         F.xxhash64(role, text).alias("u"), F.xxhash64(text, role, F.lit(1)).alias("v"),
         F.coalesce(F.floor(F.col("turn") / PART), F.lit(-NO_KEY)).alias("_part"),
-    )
+    ).checkpoint()  # texts are read once, their hashes several times
     rows = rows.withColumn("order", F.struct("turn", "u", "v"))
     rows = running(rows, "conv", "order", {"depth": F.lit(1)}, F.sum, lambda x, y: x + y)
     rows = rows.withColumns({"own_a": F.xxhash64("depth", "u", "v"), "own_b": F.xxhash64("v", "depth", "u")})

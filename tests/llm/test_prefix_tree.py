@@ -51,6 +51,14 @@ def test_ties_nulls_and_no_conversations(spark):
     assert prefix_tree.prefix_tree(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_texts_are_read_once(spark):
+    """Depths and hashes of beginnings take several passes over the turns, none of which needs their text."""
+    turns = spark.createDataFrame([(1, 0, "user", "a"), (1, 1, None, None), (2, 0, "user", "a")], "conv_id long, turn int, role string, text string")
+    found = prefix_tree.beginnings(turns)
+    assert "octet_length" not in found._jdf.queryExecution().toString()
+    assert sorted((r.conv, r.depth, r.size) for r in found.collect()) == [(1, 1, 1), (1, 2, 0), (2, 1, 1)]
+
+
 def test_totals_along_lists(spark):
     draw = random.Random(4)
     ids = draw.sample(range(10_000), 500)
