@@ -13,6 +13,7 @@ there are distinct conversations.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -23,7 +24,7 @@ from framewise.llm.blocks import NO_KEY
 from framewise.llm.list_ranking import ONE_TASK, totals_before
 from framewise.session import checkpoint_root
 
-# Long conversations, paths and sibling lists are worked on in parts of about so many rows.
+# Long conversations and paths are worked on in parts of about so many rows.
 PART = 4096
 FIRST = Window.unboundedPreceding
 
@@ -83,6 +84,15 @@ def digests(ends: DataFrame) -> DataFrame:
     return parts.repartition("a", "b").sortWithinPartitions("a", "b", "part").mapInArrow(digest, "a long, b long, ends_sha256 string")
 
 
+def siblings_in_parts(paths: DataFrame) -> DataFrame:
+    """The paths that branch off a node, with the part (column ``_part``) of its branches that each belongs to.
+
+    There are about as many parts as the square root of all paths. So a node where most conversations branch off has
+    neither many branches in a part nor many parts.
+    """
+    return paths.where("top > 0").withColumn("_part", F.pmod("id.a", F.lit(1 + math.isqrt(paths.count()))))
+
+
 def tour(nodes: DataFrame, paths: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The nodes with their place on the tour, and the tour's elements as a linked list.
 
@@ -91,7 +101,7 @@ def tour(nodes: DataFrame, paths: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     up = lambda conv: F.struct(F.col(conv).alias("a"), F.lit(-1).cast("long").alias("b"))
     # Siblings follow one another by part and hash; of each part, the last leads to the next part's first.
-    branches = paths.where("top > 0").withColumn("_part", F.pmod("id.a", F.lit(1 + paths.count() // PART)))
+    branches = siblings_in_parts(paths)
     firsts = branches.groupBy("parent", "_part").agg(F.min("id").alias("first"))
     firsts = firsts.select("parent", "_part", F.lead("first").over(Window.partitionBy("parent").orderBy("_part")).alias("first"))
     following = F.lead("id").over(Window.partitionBy("parent", "_part").orderBy("id"))

@@ -59,6 +59,13 @@ def test_texts_are_read_once(spark):
     assert sorted((r.conv, r.depth, r.size) for r in found.collect()) == [(1, 1, 1), (1, 2, 0), (2, 1, 1)]
 
 
+def test_branches_of_a_common_beginning_are_dealt_out(spark):
+    """Thousands of conversations may go on differently after the same greeting."""
+    paths = spark.range(2500).selectExpr("id AS conv", "1L AS top", "struct(xxhash64(id) AS a, id AS b) AS id", "struct(7L AS a, 7L AS b) AS parent")
+    sizes = [r["count"] for r in prefix_tree.siblings_in_parts(paths).groupBy("parent", "_part").count().collect()]
+    assert sum(sizes) == 2500 and len(sizes) <= 51 and max(sizes) < 100
+
+
 def test_totals_along_lists(spark):
     draw = random.Random(4)
     ids = draw.sample(range(10_000), 500)
